@@ -18,17 +18,11 @@ from auditlake.plans.workspace import Tables, work_dir
 from auditlake.streaming import jobs
 
 
-def _run(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def ingest_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a fresh log; returns the log once the feed is consumed."""
     root = work_dir(spark, "ingest-stream")
     source = Tables(spark, data_dir).feed_glob()
-    _run(jobs.ingest_stream(spark, source, root, os.path.join(root, "_checkpoint")))
+    jobs.run_to_end(jobs.ingest_stream(spark, source, root, os.path.join(root, "_checkpoint")))
     return ingest.read_log(spark, root)
 
 
@@ -37,7 +31,7 @@ def stream_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "partition-counts")
     out = os.path.join(root, "counts")
     source = Tables(spark, data_dir).feed_glob()
-    _run(jobs.partition_counts_stream(spark, source, out, os.path.join(root, "_checkpoint")))
+    jobs.run_to_end(jobs.partition_counts_stream(spark, source, out, os.path.join(root, "_checkpoint")))
     return jobs.read_latest(spark, out, ["year", "month", "day"],
                             "year string, month string, day string, row_count long")
 
@@ -47,7 +41,7 @@ def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "reject-monitor")
     out = os.path.join(root, "alerts")
     source = Tables(spark, data_dir).feed_glob()
-    _run(jobs.reject_monitor_stream(spark, source, out, os.path.join(root, "_checkpoint")))
+    jobs.run_to_end(jobs.reject_monitor_stream(spark, source, out, os.path.join(root, "_checkpoint")))
     return jobs.read_latest(spark, out, ["batch_id"], "batch_id long, errors long")
 
 
@@ -56,6 +50,6 @@ def stream_live_usage_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "live-usage")
     out = os.path.join(root, "totals")
     source = Tables(spark, data_dir).feed_glob()
-    _run(jobs.live_usage_stream(spark, source, out, os.path.join(root, "_checkpoint")))
+    jobs.run_to_end(jobs.live_usage_stream(spark, source, out, os.path.join(root, "_checkpoint")))
     latest = jobs.read_latest(spark, out, ["model"], "model string, calls long, total_tokens long")
     return latest.where(F.col("calls") > 0)

@@ -33,6 +33,16 @@ DEDUP_DELAY = "1 day"
 BATCH_COLUMN = "batch"
 
 
+def run_to_end(query) -> None:
+    """Wait for a query started with ``availableNow`` to finish, then release it."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The change feed as a stream of Parquet files under ``path`` (a folder or glob)."""
     reader = spark.readStream.schema(S.CHANGE_RECORDS)
