@@ -183,7 +183,9 @@ def ingest_arrival_day(changes: DataFrame, root: str, day: str,
     written again, so a rerun adds no rows.
     """
     spark = changes.sparkSession
-    arrived = changes.where(F.to_date("approx_arrival") == F.lit(day).cast("date"))
+    start = F.lit(day).cast("timestamp_ntz")
+    arrived = changes.where((F.col("approx_arrival") >= start)
+                            & (F.col("approx_arrival") < start + F.expr("INTERVAL 1 DAY")))
     ledger = ledger_dir(root)
     if _exists(spark, ledger):
         done = spark.read.parquet(ledger).where(F.col("arrival_date") == F.lit(day)).select("seq")

@@ -118,7 +118,7 @@ def read_latest(spark: SparkSession, folder: str, keys: list[str], schema: str)
     """Current value per key of a keyed-updates folder: the row of the latest micro-batch."""
     if not ingest._exists(spark, folder):
         return spark.createDataFrame([], schema)
-    updates = spark.read.parquet(folder)
+    updates = spark.read.schema(f"{schema}, {BATCH_COLUMN} long").parquet(folder)
     value_cols = [c for c in updates.columns if c not in keys and c != BATCH_COLUMN]
     best = F.max_by(F.struct(*value_cols), F.col(BATCH_COLUMN)).alias("_v")
     return updates.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
