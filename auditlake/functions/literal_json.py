@@ -1,0 +1,145 @@
+"""JVM-side decoding of Python literals through Spark's variant type.
+
+Most literals of the feed are plain lists and dicts of strings. They become
+JSON once ``None``/``True``/``False`` outside quoted strings are replaced and
+``\\xNN`` escapes are written as ``\\u00NN``; Spark then parses them with
+``from_json(..., 'variant')`` (single quotes allowed) inside whole-stage
+code generation, and the fields are read with ``try_variant_get``.
+
+The parse is strict wherever Python and JSON differ: trailing commas,
+unknown escapes, tuples, sets, comments, duplicate keys and any text after
+the value make it fail (the text is wrapped in ``[...]`` and must hold
+exactly one value), and such rows fall back to the standard-library decoder
+in :mod:`auditlake.functions.literals`. Every row thus gets exactly the
+result of ``ast.literal_eval``, with the Python decoder running only for the
+rare rows that need it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from auditlake.sources.schemas import PREVIEW_MAX_CHARS
+
+# Skips quoted strings (either quote, with escapes) and stops at a keyword
+# that stands outside any string; ``\G`` makes every match start where the
+# previous one ended, so a keyword inside a string is never touched.
+_OUTSIDE_STRINGS = r"""(?s)\G((?:[^'"NTF]|'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+")*+)"""
+# A ``\x`` escape: preceded by an even number of backslashes.
+_HEX_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x"
+_JSON_OPTIONS = {"allowSingleQuotes": "true"}
+
+# White space as Python's str.strip() removes it.
+PY_WHITESPACE = "\\t\\n\\x0b\\x0c\\r\\x1c\\x1d\\x1e\\x1f \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+_STRIP = f"^[{PY_WHITESPACE}]+|[{PY_WHITESPACE}]+$"
+
+
+def to_json_text(text: Column, keep_booleans: bool = False) -> Column:
+    """Python literal text rewritten as JSON text (may still be invalid JSON)."""
+    if keep_booleans:
+        out = F.regexp_replace(text, _OUTSIDE_STRINGS + "None", "$1null")
+        out = F.regexp_replace(out, _OUTSIDE_STRINGS + "True", "$1true")
+        out = F.regexp_replace(out, _OUTSIDE_STRINGS + "False", "$1false")
+    else:
+        # Only strings are read from these literals, so a boolean may become null.
+        out = F.regexp_replace(text, _OUTSIDE_STRINGS + "(?:None|True|False)", "$1null")
+    return F.regexp_replace(out, _HEX_ESCAPE, r"$1\\u00")
+
+
+def literal_variant(text: Column, keep_booleans: bool = False) -> Column:
+    """The literal as a VARIANT, or NULL when it needs the Python decoder."""
+    wrapped = F.concat(F.lit("["), to_json_text(text, keep_booleans), F.lit("]"))
+    values = F.try_variant_get(F.from_json(wrapped, "variant", _JSON_OPTIONS), "$", "array<variant>")
+    return F.when(F.size(values) == 1, F.element_at(values, 1))
+
+
+def kind(v: Column) -> Column:
+    """Type name of a variant value (``STRING``, ``OBJECT<...>``, ``ARRAY<...>``, ...)."""
+    return F.schema_of_variant(v)
+
+
+def field(v: Column, path: str) -> Column:
+    return F.try_variant_get(v, path, "variant")
+
+
+def _is_object(v: Column) -> Column:
+    return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
+
+
+def _is_string(v: Column) -> Column:
+    return F.coalesce(kind(v) == "STRING", F.lit(False))
+
+
+def _string(v: Column) -> Column:
+    return F.try_variant_get(v, "$", "string")
+
+
+def _user_text(m: Column) -> Column:
+    """Text of a user message: string content, or the last text block's text."""
+    content = field(m, "$.content")
+    blocks = F.try_variant_get(content, "$", "array<variant>")
+    text_blocks = F.filter(blocks, lambda b: _is_object(b) & _is_string(field(b, "$.type"))
+                           & (F.try_variant_get(b, "$.type", "string") == "text"))
+    last = F.try_element_at(text_blocks, F.lit(-1))
+    last_text = field(last, "$.text")
+    from_blocks = F.when(last.isNull(), F.lit("")).when(_is_string(last_text), _string(last_text)).otherwise(F.lit(""))
+    text = (F.when(_is_string(content), _string(content))
+            .when(F.coalesce(kind(content).startswith("ARRAY"), F.lit(False)), from_blocks)
+            .otherwise(F.lit("")))
+    is_user = _is_object(m) & _is_string(field(m, "$.role")) & (F.try_variant_get(m, "$.role", "string") == "user")
+    return F.when(is_user, text)
+
+
+def messages_from_variant(v: Column) -> tuple[Column, Column]:
+    """``(message_count, user_message_preview)`` of a decoded messages value."""
+    items = F.try_variant_get(v, "$", "array<variant>")
+    texts = F.filter(F.transform(items, _user_text), lambda t: t.isNotNull() & (t != ""))
+    count = F.coalesce(F.size(items), F.lit(0)).cast("int")
+    count = F.when(items.isNull(), F.lit(0)).otherwise(count)
+    preview = F.coalesce(F.substring(F.try_element_at(texts, F.lit(-1)), 1, PREVIEW_MAX_CHARS), F.lit(""))
+    return count, F.when(items.isNull(), F.lit("")).otherwise(preview)
+
+
+def client_from_variant(v: Column) -> tuple[Column, Column, Column, Column]:
+    """``(device_id, session_id, source_ip, decided)`` of a decoded metadata value.
+
+    ``decided`` is false when the ids' JSON text did not parse in Spark; such
+    rows are left to the Python decoder, whose JSON reader accepts a few
+    forms Spark's does not.
+    """
+    obj = _is_object(v)
+    uid = field(v, "$.user_id")
+    uid_text = F.when(obj & _is_string(uid), _string(uid))
+    wants_ids = F.coalesce(uid_text.startswith("{"), F.lit(False))
+    ids = F.when(wants_ids, F.try_parse_json(uid_text))
+    ids_obj = _is_object(ids)
+
+    def one(name: str) -> Column:
+        value = field(ids, f"$.{name}")
+        return F.when(ids_obj & _is_string(value), _string(value)).otherwise(F.lit(""))
+
+    headers = field(v, "$.headers")
+    forwarded = field(headers, "$['x-forwarded-for']")
+    fwd_text = F.when(obj & _is_object(headers) & _is_string(forwarded), _string(forwarded))
+    first_hop = F.regexp_replace(F.substring_index(fwd_text, ",", 1), _STRIP, "")
+    address = F.when(F.coalesce(fwd_text != "", F.lit(False)), first_hop).otherwise(F.lit(""))
+    decided = ~wants_ids | ids.isNotNull()
+    return one("device_id"), one("session_id"), address, decided
+
+
+_INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+
+
+def parameters_from_variant(v: Column) -> tuple[Column, Column, Column, Column]:
+    """``(max_tokens, stream, temperature, has_thinking)`` of a decoded parameters value."""
+    obj = _is_object(v)
+    mt, st, te = field(v, "$.max_tokens"), field(v, "$.stream"), field(v, "$.temperature")
+    te_kind = kind(te)
+    numeric = te_kind.isin(*_INTEGRAL, "FLOAT", "DOUBLE") | te_kind.startswith("DECIMAL")
+    return (
+        F.when(obj & kind(mt).isin(*_INTEGRAL), F.try_variant_get(mt, "$", "bigint")),
+        F.when(obj & (kind(st) == "BOOLEAN"), F.try_variant_get(st, "$", "boolean")),
+        F.when(obj & F.coalesce(numeric, F.lit(False)), F.try_variant_get(te, "$", "double")),
+        F.when(obj, _is_object(field(v, "$.thinking"))),
+    )
