@@ -143,3 +143,11 @@ def parameters_from_variant(v: Column) -> tuple[Column, Column, Column, Column]:
         F.when(obj & F.coalesce(numeric, F.lit(False)), F.try_variant_get(te, "$", "double")),
         F.when(obj, _is_object(field(v, "$.thinking"))),
     )
+
+
+def header_from_variant(v: Column, name: str) -> Column:
+    """A request header's text from a decoded metadata value ('' when absent or not text)."""
+    headers = field(v, "$.headers")
+    value = field(headers, f"$['{name}']")
+    ok = _is_object(v) & _is_object(headers) & _is_string(value)
+    return F.when(ok, _string(value)).otherwise(F.lit(""))

@@ -76,6 +76,16 @@ def extract_client_ids(df: DataFrame, col: str = "metadata") -> DataFrame:
     ).drop("_cv", "_cok", "_cf")
 
 
+def extract_user_agent(df: DataFrame, col: str = "metadata", out: str = "user_agent") -> DataFrame:
+    """The client's ``user-agent`` header from the metadata literal ('' when absent)."""
+    with_v = df.withColumn("_uv", literal_json.literal_variant(F.col(col)))
+    fast = literal_json.header_from_variant(F.col("_uv"), "user-agent")
+    slow = literals.decode_user_agent(F.when(F.col("_uv").isNull(), F.col(col)))
+    return with_v.withColumn("_uf", slow).withColumn(
+        out, F.when(F.col("_uv").isNotNull(), fast).otherwise(F.col("_uf"))
+    ).drop("_uv", "_uf")
+
+
 def extract_model_parameters(df: DataFrame, col: str = "model_parameters") -> DataFrame:
     """``max_tokens``, ``stream``, ``temperature`` and ``has_thinking`` of the request."""
     with_v = df.withColumn("_pv", literal_json.literal_variant(F.col(col), keep_booleans=True))

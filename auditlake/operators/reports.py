@@ -268,3 +268,33 @@ def unresolved_models(log: DataFrame, catalog: DataFrame, aliases: DataFrame) ->
     )
     resolved = enrich.resolve_models(usage, catalog, aliases)
     return resolved.where(F.col("provider").isNull()).select("model", "calls", "first_seen", "last_seen")
+
+
+def latency_outliers(log: DataFrame, p: float = 0.95) -> DataFrame:
+    """Calls slower than their model's exact ``p`` percentile duration, slowest first per model.
+
+    The per-model threshold table has one row per model, so it is joined
+    back by broadcast after a size check.
+    """
+    from auditlake.operators.sizing import broadcast_if_small
+
+    d = _durations(log)
+    thresholds = d.groupBy("model").agg(
+        F.expr(f"percentile_disc({p}) within group (order by duration_ms)").cast("long").alias("threshold_ms")
+    )
+    slow = d.join(broadcast_if_small(thresholds), "model").where(F.col("duration_ms") > F.col("threshold_ms"))
+    return slow.select("id", "start_time", "end_time", "model", "duration_ms", "threshold_ms")
+
+
+def client_agents(log: DataFrame) -> DataFrame:
+    """Calls, tokens, devices and models per client ``user-agent`` (latest versions)."""
+    from auditlake.operators import extract
+
+    c = calls(log, ["raw_metadata", "device_id", "model", "total_tokens"])
+    agents = extract.extract_user_agent(c, col="raw_metadata")
+    return agents.groupBy("user_agent").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.sum("total_tokens").cast("long").alias("total_tokens"),
+        _count_distinct_present("device_id").alias("devices"),
+        F.count_distinct("model").alias("models"),
+    )

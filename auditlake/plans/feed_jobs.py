@@ -13,7 +13,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.functions import literals
 from auditlake.operators import extract, feed, ingest, lifecycle
 from auditlake.plans.workspace import Tables, work_dir
 from auditlake.sources.schemas import LOG_COLUMNS

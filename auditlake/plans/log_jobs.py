@@ -233,3 +233,5 @@ payload_sizes_by_model = _report(reports.payload_sizes_by_model)
 device_activity = _report(reports.device_activity)
 session_summary = _report(reports.session_summary)
 tool_usage_ranking = _report(reports.tool_usage_ranking)
+latency_outliers = _report(reports.latency_outliers)
+client_agents = _report(reports.client_agents)

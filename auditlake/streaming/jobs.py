@@ -19,14 +19,13 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from auditlake.functions import text
-from auditlake.operators import extract, feed, ingest
+from auditlake.operators import feed, ingest
 from auditlake.sources import schemas as S
-from auditlake.sources import tables
 
 # Copies of a delivery arrive within this delay of the newest arrival seen.
 DEDUP_DELAY = "1 day"

@@ -178,3 +178,33 @@ def test_unified_log_is_history_plus_feed(spark, sf001):
     unified = log_jobs.unified_call_log(spark, sf001)
     parts = spark_rows(log_jobs.migrate_legacy_log(spark, sf001)) + spark_rows(feed_jobs.ingest_feed_batch(spark, sf001))
     assert_same(spark_rows(unified), parts, "unified log")
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_client_agents(spark, request, folder):
+    import ast
+
+    data_dir = request.getfixturevalue(folder)
+    expected = {}
+    for r in _latest(_log(data_dir)):
+        try:
+            meta = ast.literal_eval(r["raw_metadata"]) if r["raw_metadata"] else None
+        except Exception:
+            meta = None
+        headers = meta.get("headers") if isinstance(meta, dict) else None
+        agent = headers.get("user-agent") if isinstance(headers, dict) else None
+        agent = agent if isinstance(agent, str) else ""
+        e = expected.setdefault(agent, [0, 0, set(), set()])
+        e[0] += 1
+        e[1] += r["total_tokens"]
+        if r["device_id"]:
+            e[2].add(r["device_id"])
+        e[3].add(r["model"])
+    got = {row.user_agent: (row.calls, row.total_tokens, row.devices, row.models)
+           for row in log_jobs.client_agents(spark, data_dir).collect()}
+    assert got == {k: (v[0], v[1], len(v[2]), len(v[3])) for k, v in expected.items()}
+
+
+def test_feed_log_rows_equal_the_written_log(spark, sf001):
+    assert_same(spark_rows(feed_jobs.feed_log_rows(spark, sf001)),
+                spark_rows(feed_jobs.ingest_feed_batch(spark, sf001)), "dry run")
