@@ -4,8 +4,8 @@ Each operator adds columns to a DataFrame of items (see
 :func:`auditlake.operators.feed.decode_items`) and never fails on bad text:
 a field that cannot be read takes its default (``0``, ``''``, ``'unknown'``,
 ``false`` or ``[]``). Regex fields run as JVM built-ins; the three
-Python-literal texts are decoded in the JVM through the variant type, with
-an Arrow-batched standard-library decoder for the rows that need it.
+Python-literal texts go through Arrow-batched decoders, which give exactly
+what the standard library reads from them.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.functions import literal_json, literals, text
+from auditlake.functions import literals, text
 from auditlake.operators import feed
 from auditlake.sources.schemas import LOG_DATA_COLUMNS
 
@@ -43,59 +43,34 @@ def extract_tool_calls(df: DataFrame, col: str = "response") -> DataFrame:
 
 
 def extract_messages(df: DataFrame, col: str = "messages") -> DataFrame:
-    """``message_count`` and the last non-empty user text, cut to 500 characters.
-
-    Decoded in the JVM; only texts the variant parse cannot read exactly go
-    through the Python decoder (whose argument is NULL for every other row,
-    so it does no work there).
-    """
-    with_v = df.withColumn("_mv", literal_json.literal_variant(F.col(col)))
-    count, preview = literal_json.messages_from_variant(F.col("_mv"))
-    fallback = literals.decode_messages(F.when(F.col("_mv").isNull(), F.col(col)))
-    out = with_v.withColumn("_mf", fallback)
-    fast = F.col("_mv").isNotNull()
-    return out.select(
-        "*",
-        F.when(fast, count).otherwise(F.col("_mf.message_count")).alias("message_count"),
-        F.when(fast, preview).otherwise(F.col("_mf.user_message_preview")).alias("user_message_preview"),
-    ).drop("_mv", "_mf")
+    """``message_count`` and the last non-empty user text, cut to 500 characters."""
+    decoded = literals.decode_messages(F.col(col))
+    return df.withColumn("_m", decoded).select(
+        "*", F.col("_m.message_count").alias("message_count"),
+        F.col("_m.user_message_preview").alias("user_message_preview"),
+    ).drop("_m")
 
 
 def extract_client_ids(df: DataFrame, col: str = "metadata") -> DataFrame:
     """``device_id``, ``session_id`` and ``source_ip`` from the metadata literal."""
-    with_v = df.withColumn("_cv", literal_json.literal_variant(F.col(col)))
-    device, session, address, decided = literal_json.client_from_variant(F.col("_cv"))
-    with_v = with_v.withColumn("_cok", F.col("_cv").isNotNull() & decided)
-    out = with_v.withColumn("_cf", literals.decode_client(F.when(~F.col("_cok"), F.col(col))))
-    fast = F.col("_cok")
-    return out.select(
+    return df.withColumn("_c", literals.decode_client(F.col(col))).select(
         "*",
-        F.when(fast, device).otherwise(F.col("_cf.device_id")).alias("device_id"),
-        F.when(fast, session).otherwise(F.col("_cf.session_id")).alias("session_id"),
-        F.when(fast, address).otherwise(F.col("_cf.source_ip")).alias("source_ip"),
-    ).drop("_cv", "_cok", "_cf")
+        F.col("_c.device_id").alias("device_id"),
+        F.col("_c.session_id").alias("session_id"),
+        F.col("_c.source_ip").alias("source_ip"),
+    ).drop("_c")
 
 
 def extract_user_agent(df: DataFrame, col: str = "metadata", out: str = "user_agent") -> DataFrame:
     """The client's ``user-agent`` header from the metadata literal ('' when absent)."""
-    with_v = df.withColumn("_uv", literal_json.literal_variant(F.col(col)))
-    fast = literal_json.header_from_variant(F.col("_uv"), "user-agent")
-    slow = literals.decode_user_agent(F.when(F.col("_uv").isNull(), F.col(col)))
-    return with_v.withColumn("_uf", slow).withColumn(
-        out, F.when(F.col("_uv").isNotNull(), fast).otherwise(F.col("_uf"))
-    ).drop("_uv", "_uf")
+    return df.withColumn(out, literals.decode_user_agent(F.col(col)))
 
 
 def extract_model_parameters(df: DataFrame, col: str = "model_parameters") -> DataFrame:
     """``max_tokens``, ``stream``, ``temperature`` and ``has_thinking`` of the request."""
-    with_v = df.withColumn("_pv", literal_json.literal_variant(F.col(col), keep_booleans=True))
-    fast_values = literal_json.parameters_from_variant(F.col("_pv"))
-    out = with_v.withColumn("_pf", literals.decode_parameters(F.when(F.col("_pv").isNull(), F.col(col))))
-    fast = F.col("_pv").isNotNull()
-    names = literals.PARAMETER_FIELDS.fieldNames()
-    return out.select(
-        "*", *[F.when(fast, v).otherwise(F.col(f"_pf.{n}")).alias(n) for n, v in zip(names, fast_values)]
-    ).drop("_pv", "_pf")
+    return df.withColumn("_p", literals.decode_parameters(F.col(col))).select(
+        "*", *[F.col(f"_p.{f}").alias(f) for f in literals.PARAMETER_FIELDS.fieldNames()]
+    ).drop("_p")
 
 
 def normalize(items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -52,3 +52,25 @@ def test_parameter_fields_follow_rules(spark, request, folder):
     for seq, img in records.items():
         want = rules.parameter_fields(img["modelParameters"])
         assert {k: got[seq][k] for k in want} == want, seq
+
+
+# Made-up message texts: JSON-only tokens and escapes that Python reads differently.
+LITERAL_EDGE_TEXTS = [
+    ("[{'role': 'user', 'content': 'hi'}, true]", 0, ""),
+    ("[{'role': 'user', 'content': 'x'}, null]", 0, ""),
+    ("[{'role': 'user', 'content': 'x'}, NaN]", 0, ""),
+    ("[{'role': 'user', 'content': 'a\\/b'}]", 1, "a\\/b"),
+    ("[{'role': 'user', 'content': 'caf\\xe9'}, None, True]", 3, "café"),
+    ("[{'role': 'user', 'content': 'x'}] trailing", 0, ""),
+    ("({'role': 'user', 'content': 'tuple'},)", 0, ""),
+]
+
+
+def test_messages_decode_as_python_reads_them(spark):
+    from auditlake.operators import extract
+
+    df = spark.createDataFrame([(t,) for t, _, _ in LITERAL_EDGE_TEXTS], "messages string")
+    got = {r.messages: (r.message_count, r.user_message_preview) for r in extract.extract_messages(df).collect()}
+    for text, count, preview in LITERAL_EDGE_TEXTS:
+        assert got[text] == (count, preview), text
+        assert rules.message_fields(text) == {"message_count": count, "user_message_preview": preview}, text
