@@ -61,6 +61,17 @@ def extract_client_ids(df: DataFrame, col: str = "metadata") -> DataFrame:
     ).drop("_c")
 
 
+def extract_call_literals(df: DataFrame, messages: str = "messages", metadata: str = "metadata") -> DataFrame:
+    """The columns of :func:`extract_messages` and :func:`extract_client_ids` together.
+
+    Both texts go to Python in the same Arrow batches, so each row makes one
+    round trip to a Python worker instead of two.
+    """
+    decoded = literals.decode_call(F.col(messages), F.col(metadata))
+    names = literals.CALL_FIELDS.fieldNames()
+    return df.withColumn("_l", decoded).select("*", *[F.col(f"_l.{n}").alias(n) for n in names]).drop("_l")
+
+
 def extract_user_agent(df: DataFrame, col: str = "metadata", out: str = "user_agent") -> DataFrame:
     """The client's ``user-agent`` header from the metadata literal ('' when absent)."""
     return df.withColumn(out, literals.decode_user_agent(F.col(col)))
@@ -82,8 +93,7 @@ def normalize(items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     df = extract_usage(items)
     df = extract_response(df)
     df = extract_tool_calls(df)
-    df = extract_messages(df)
-    df = extract_client_ids(df)
+    df = extract_call_literals(df)
     df = (
         df.withColumnRenamed("messages", "raw_messages")
         .withColumnRenamed("response", "raw_response")
