@@ -235,6 +235,25 @@ def tool_usage_ranking(log: DataFrame) -> DataFrame:
     return placed.select("tool", "calls", "sessions", "devices", (F.col("_pos") + 1).cast("int").alias("rank"))
 
 
+def tool_failure_rate(log: DataFrame) -> DataFrame:
+    """Per tool: calls that used it, and how many of them ended in ``error`` or ``max_tokens``.
+
+    A call counts once for each distinct tool it used. The explode runs on
+    the projected latest versions, and the counts are combined map-side, so a
+    tool used by a large share of the calls is reduced in every task.
+    """
+    c = calls(log, ["tool_names", "finish_reason"])
+    per_tool = c.select(F.explode(F.array_distinct("tool_names")).alias("tool"), "finish_reason")
+    reason = F.col("finish_reason")
+    agg = per_tool.groupBy("tool").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(reason == "error").alias("errors"),
+        F.count_if(reason == "max_tokens").alias("max_tokens"),
+        F.count_if(enrich.is_failed(reason)).alias("failed"),
+    )
+    return agg.withColumn("failure_rate", (F.col("failed") / F.col("calls")).cast("double"))
+
+
 def usage_by_team(log: DataFrame, device_teams: DataFrame) -> DataFrame:
     c = calls(log, ["device_id", "total_tokens"]).withColumn("month", dates.month_text(F.col("start_time")))
     c = c.where(F.col("month").isNotNull())

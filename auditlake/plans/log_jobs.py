@@ -235,3 +235,4 @@ session_summary = _report(reports.session_summary)
 tool_usage_ranking = _report(reports.tool_usage_ranking)
 latency_outliers = _report(reports.latency_outliers)
 client_agents = _report(reports.client_agents)
+tool_failure_rate = _report(reports.tool_failure_rate)
