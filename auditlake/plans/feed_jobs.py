@@ -1,9 +1,10 @@
 """Jobs over the change feed: decoding, extraction, validation, ingest and the keyed snapshot.
 
 Extraction jobs work on the upsert records that carry an image, one row per
-distinct ``seq``. They project the one attribute they read, extract, and
-only then drop re-delivered copies, so the deduplication shuffles a few
-short columns instead of the payload texts.
+distinct ``seq``. They project the one attribute they read. The regex
+extractions run first and then drop re-delivered copies, so that shuffle
+carries a few short columns instead of the payload texts; the literal
+decoders drop copies first, so each text goes to Python only once.
 """
 
 from __future__ import annotations
