@@ -30,11 +30,12 @@ _DAY_SECONDS = 86_400
 _MIN_DAY, _MAX_DAY = -719_162, 2_932_896
 
 
-def change_events(changes: DataFrame) -> DataFrame:
+def change_events(changes: DataFrame, *extra: Column) -> DataFrame:
     """Feed rows as keyed events: key from the ``keys`` column, values from the image.
 
     Rows whose key id is '' (or NULL) or whose key start time is absent are
-    ignored.
+    ignored. ``extra`` columns (named expressions over the feed row) are
+    added after the standard ones.
     """
     key_id = F.coalesce(F.col("keys.id.S"), F.lit(""))
     key_start = F.col("keys.startTime.S")
@@ -45,6 +46,7 @@ def change_events(changes: DataFrame) -> DataFrame:
         feed.attribute_text("call_type").alias("call_type"),
         feed.attribute_text("model").alias("model"),
         feed.attribute_long("ttl").alias("ttl"),
+        *extra,
     )
 
 

@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditlake.functions import dates
-from auditlake.operators import enrich, rows
+from auditlake.functions import dates, literals
+from auditlake.operators import enrich, feed, lifecycle, rows
+from auditlake.operators.sizing import broadcast_if_small
 
 TOKEN_SUMS = ["prompt_tokens", "completion_tokens", "total_tokens", "cached_tokens", "reasoning_tokens"]
 QUANTILES = (0.5, 0.95, 0.99)
@@ -317,3 +318,43 @@ def client_agents(log: DataFrame) -> DataFrame:
         _count_distinct_present("device_id").alias("devices"),
         F.count_distinct("model").alias("models"),
     )
+
+
+# Spend values are summed exactly as decimals with this scale.
+SPEND_TYPE = "decimal(38,12)"
+
+
+def team_spend_by_month(changes: DataFrame, device_teams: DataFrame, teams: DataFrame) -> DataFrame:
+    """Spend of the current calls per team and start month, against the team's budget.
+
+    A call is the current item of its key in the keyed table: the last event
+    by ``seq`` wins and a ``REMOVE`` deletes it (as in the snapshot merge).
+    Its spend is the ``N`` value of the ``spend`` attribute; calls without a
+    readable one are counted but not priced. The team is the device's
+    assignment in force at the start time (NULL when there is none), and
+    ``budget_share`` is spend over ``max_budget`` (NULL for an unlimited or
+    zero budget). Only the metadata text of the winning version is decoded.
+    """
+    events = lifecycle.change_events(
+        changes,
+        feed.attribute_text("metadata").alias("metadata"),
+        F.col("new_image")["spend"]["N"].try_cast(SPEND_TYPE).alias("spend"),
+    )
+    cols = ["id", "start_time", "last_event", "metadata", "spend"]
+    current = rows.latest_versions(events.select("last_seq", *cols), keys=("id", "start_time"),
+                                   order=("last_seq",), cols=cols)
+    current = current.where(F.col("last_event").isin(*feed.UPSERT_EVENTS))
+    dated = current.withColumn("month", dates.month_text(F.col("start_time"))).where(F.col("month").isNotNull())
+    with_device = dated.withColumn("device_id", literals.decode_client(F.col("metadata"))["device_id"])
+    with_team = enrich.assign_teams(with_device.drop("metadata"), device_teams)
+    per = with_team.groupBy("team_id", "month").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count("spend").alias("priced_calls"),
+        F.sum("spend").alias("_spend"),
+    )
+    budgets = teams.select(F.col("team_id").alias("_team"), "max_budget")
+    joined = per.join(broadcast_if_small(budgets), F.col("team_id") == F.col("_team"), "left")
+    spend = F.col("_spend").cast("double")
+    share = F.when(F.col("max_budget") > 0, spend / F.col("max_budget"))
+    return joined.select("team_id", "month", "calls", "priced_calls", spend.alias("spend"),
+                         "max_budget", share.alias("budget_share"))

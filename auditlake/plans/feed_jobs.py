@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.operators import extract, feed, ingest, lifecycle
+from auditlake.operators import extract, feed, ingest, lifecycle, reports
 from auditlake.plans.workspace import Tables, work_dir
 from auditlake.sources.schemas import LOG_COLUMNS
 
@@ -138,6 +138,12 @@ def merge_items_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.merge_snapshot(Tables(spark, data_dir).change_records())
 
 
+def team_spend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend of the current calls per team, with the team budget."""
+    t = Tables(spark, data_dir)
+    return reports.team_spend_by_month(t.change_records(), t.device_teams(), t.teams())
+
+
 def expire_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot items still alive at 2026-04-20 00:00 UTC."""
     return lifecycle.expire_items(merge_items_snapshot(spark, data_dir), EXPIRY_AS_OF)

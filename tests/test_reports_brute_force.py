@@ -208,3 +208,83 @@ def test_client_agents(spark, request, folder):
 def test_feed_log_rows_equal_the_written_log(spark, sf001):
     assert_same(spark_rows(feed_jobs.feed_log_rows(spark, sf001)),
                 spark_rows(feed_jobs.ingest_feed_batch(spark, sf001)), "dry run")
+
+
+def _current_items(data_dir):
+    """Current item per key of the feed: last event by seq, REMOVE deletes."""
+    last = {}
+    for r in pq.read_table(f"{data_dir}/change_records.parquet").to_pylist():
+        keys = r["keys"] or {}
+        key_id = ((keys.get("id") or {}).get("S")) or ""
+        key_start = (keys.get("startTime") or {}).get("S")
+        if key_id == "" or key_start is None:
+            continue
+        k = (key_id, key_start)
+        if k not in last or r["seq"] > last[k]["seq"]:
+            last[k] = r
+    return [(k, r) for k, r in last.items() if r["event_name"] in ("INSERT", "MODIFY")]
+
+
+def _spend(image):
+    import decimal
+
+    text = ((image or {}).get("spend") or {}).get("N")
+    try:
+        value = decimal.Decimal(text.strip()) if isinstance(text, str) else None
+    except decimal.InvalidOperation:
+        return None
+    return value if value is not None and value.is_finite() else None
+
+
+def _team_at(assignments, device, ts):
+    rows_ = sorted((a for a in assignments if a["device_id"] == device and a["assigned_at"] is not None),
+                   key=lambda a: (a["assigned_at"], a["team_id"]))
+    for a, b in zip(rows_, rows_[1:] + [None]):
+        if a["assigned_at"] <= ts and (b is None or ts < b["assigned_at"]):
+            return a["team_id"]
+    return None
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_team_spend_by_month(spark, request, folder):
+    import datetime as dt
+
+    data_dir = request.getfixturevalue(folder)
+    assignments = pq.read_table(f"{data_dir}/device_teams.parquet").to_pylist()
+    budgets = {t["team_id"]: t["max_budget"] for t in pq.read_table(f"{data_dir}/teams.parquet").to_pylist()}
+    groups = {}
+    for (_, start), r in _current_items(data_dir):
+        if not re.match(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}", start):
+            continue
+        try:
+            dt.date.fromisoformat(start[:10])
+        except ValueError:
+            continue
+        metadata = ((r["new_image"] or {}).get("metadata") or {}).get("S") or ""
+        device = rules.client_fields(metadata)["device_id"]
+        ts = None
+        if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?", start):
+            try:
+                ts = dt.datetime.fromisoformat(start)
+            except ValueError:
+                ts = None
+        team = _team_at(assignments, device, ts) if ts is not None else None
+        g = groups.setdefault((team, start[:7]), [0, 0, None])
+        g[0] += 1
+        spend = _spend(r["new_image"])
+        if spend is not None:
+            g[1] += 1
+            g[2] = spend if g[2] is None else g[2] + spend
+    expected = Counter()
+    for (team, month), (n, priced, total) in groups.items():
+        budget = budgets.get(team) if team is not None else None
+        spend = float(total) if total is not None else None
+        share = spend / budget if spend is not None and budget is not None and budget > 0 else None
+        expected[tuple(_round(v) for v in (team, month, n, priced, spend, budget, share))] += 1
+    got = Counter(tuple(_round(v) for v in row)
+                  for row in feed_jobs.team_spend_by_month(spark, data_dir).collect())
+    assert got == expected
+
+
+def _round(v):
+    return float(f"{v:.9g}") if isinstance(v, float) else v
