@@ -92,7 +92,11 @@ def ingest_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
         run = f"{run_name}-{batch_id}"
         batch.persist()
         try:
-            stats = ingest.ingest_batch(batch, root, fallback_date, run=run, fmt=fmt)
+            if batch.isEmpty():
+                # A micro-batch that only advances the watermark has nothing to write.
+                stats = ingest.IngestStats(0, 0)
+            else:
+                stats = ingest.ingest_batch(batch, root, fallback_date, run=run, fmt=fmt)
             counts = spark.createDataFrame(
                 [(int(batch_id), stats.processed, stats.errors)],
                 "batch_id long, processed long, errors long",
