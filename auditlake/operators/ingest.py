@@ -161,6 +161,10 @@ def partitions_touched_by_arrival(changes: DataFrame,
 
 # Incremental ingest by arrival day -----------------------------------------
 
+# Seqs already written, partitioned by the arrival day whose run wrote them.
+LEDGER_SCHEMA = "seq long, arrival_date string"
+
+
 def ledger_dir(root: str) -> str:
     return os.path.join(root, "_ingested")
 
@@ -188,7 +192,7 @@ def ingest_arrival_day(changes: DataFrame, root: str, day: str,
                             & (F.col("approx_arrival") < start + F.expr("INTERVAL 1 DAY")))
     ledger = ledger_dir(root)
     if _exists(spark, ledger):
-        done = spark.read.parquet(ledger).where(F.col("arrival_date") == F.lit(day)).select("seq")
+        done = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.col("arrival_date") == F.lit(day)).select("seq")
         arrived = arrived.join(done, "seq", "left_anti")
     stats = ingest_batch(arrived, root, fallback_date, run=f"arrival-{day}", fmt=fmt)
     if commit:
