@@ -38,3 +38,14 @@ def rows_with(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """
     small = keys.limit(SMALL_KEYS + 1).count() <= SMALL_KEYS
     return df.join(F.broadcast(keys) if small else keys, column, "left_semi")
+
+
+def rows_without(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is null or not among the distinct 64-bit integers of ``keys``; see ``rows_with``."""
+    small = keys.limit(SMALL_KEYS + 1).count() <= SMALL_KEYS
+    return df.join(F.broadcast(keys) if small else keys, column, "left_anti")
+
+
+def bound(value, body):
+    """``body`` of a column that is computed once, however often ``body`` refers to it."""
+    return F.transform(F.array(value), body)[0]
