@@ -95,7 +95,7 @@ def _group(level: str) -> Column:
 def _estimates(rows: DataFrame) -> DataFrame:
     """Centre and spread of each group of ``LEAST_GROUP`` documents or more, by concentration steps over all of its documents."""
     xs = [f"x{i}" for i in range(4)]
-    spread = rows.select(F.explode(F.array(*map(_group, LEVELS))).alias("g"), *xs)
+    spread = rows.select(F.explode_outer(F.array(*map(_group, LEVELS))).alias("g"), *xs)
     quartiles = spread.groupBy("g").agg(F.count("*").alias("n"), *(
         F.percentile(F.round(x, 3), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(x) for x in xs)).where(F.col("n") >= LEAST_GROUP)
     # A quarter of the values lie beyond 0.674 standard deviations on each side.
