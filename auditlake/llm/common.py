@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,3 +51,27 @@ def rows_without(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
 def bound(value, body):
     """``body`` of a column that is computed once, however often ``body`` refers to it."""
     return F.transform(F.array(value), body)[0]
+
+
+def summed(parts: DataFrame, size: int) -> np.ndarray:
+    """Element-wise sum of a column of ``size`` 64-bit counts, each row one array as bytes.
+
+    Sums within ever fewer tasks until a handful of arrays is left, so neither a
+    task nor the driver receives more than a bounded number of them.
+    """
+    def add(batches):
+        total = np.zeros(size, dtype=np.int64)
+        for batch in batches:
+            for part in batch.column(0):
+                total += np.frombuffer(part.as_py(), dtype=np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["counts"])
+
+    tasks = parts.rdd.getNumPartitions()
+    parts = parts.mapInArrow(add, "counts binary")
+    while tasks > 32:
+        tasks = -(-tasks // 32)
+        parts = saved(parts, "counts").coalesce(tasks).mapInArrow(add, "counts binary")
+    total = np.zeros(size, dtype=np.int64)
+    for row in parts.toLocalIterator():
+        total += np.frombuffer(row.counts, dtype=np.int64)
+    return total

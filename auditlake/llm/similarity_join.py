@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.llm.common import read_table, rows_with, saved
+from auditlake.llm.common import read_table, rows_with, saved, summed
 from auditlake.llm.components import connected_components
 from auditlake.llm.words import gram_hashes, mix, word_hashes
 
@@ -56,37 +56,18 @@ def _profiles(k: int):
                 names=["id", "n", "mark", "loads"])
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(1, pa.int64()), pa.array([-1], pa.int64()), pa.nulls(1, pa.int64()),
-             pa.array([np.minimum(loads, 2**32 - 1).astype("<u4").tobytes()], pa.binary())],
+             pa.array([loads.tobytes()], pa.binary())],
             names=["id", "n", "mark", "loads"])
     return run
 
 
 def _bucket_ranks(profiles: DataFrame) -> np.ndarray:
     """How far each hash bucket stands above the mean load: 0 for ordinary ones, then a step per doubling."""
-    def add(batches):
-        total = np.zeros(BUCKETS, dtype=np.int64)
-        for batch in batches:
-            for part in batch.column(0):
-                total += np.frombuffer(part.as_py(), dtype="<u4")
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["loads"])
-
-    parts = profiles.where("loads is not null").select("loads")
-    while parts.rdd.getNumPartitions() > 16:
-        parts = saved(parts.coalesce(max(1, parts.rdd.getNumPartitions() // 16))
-                      .mapInArrow(lambda b: _narrow(add(b)), "loads binary"), "shingle-loads")
-    total = np.zeros(BUCKETS, dtype=np.int64)
-    for row in parts.mapInArrow(add, "loads binary").toLocalIterator():
-        total += np.frombuffer(row.loads, dtype=np.int64)
+    total = summed(profiles.where("loads is not null").select("loads"), BUCKETS)
     excess = np.maximum(total / max(total.mean(), 1.0) - 1.0, 0)
     return np.where(excess > 1, np.ceil(np.log2(np.maximum(excess, 1))) + 1, 0).astype(np.uint8)
 
 
-def _narrow(batches):
-    for batch in batches:
-        total = np.minimum(np.frombuffer(batch.column(0)[0].as_py(), dtype=np.int64), 2**32 - 1)
-        yield pa.RecordBatch.from_arrays([pa.array([total.astype("<u4").tobytes()], pa.binary())], names=["loads"])
-
-
 def choose_prefix(ranks: np.ndarray, n: int, percent: int) -> tuple[int, int]:
     """Prefix length and number of members to share, by the estimated cost of the candidates.
 
