@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.llm.common import read_table, rows_with, saved, summed
+from auditlake.llm.common import read_table, rows_with, rows_without, saved, summed
 from auditlake.llm.components import connected_components
 from auditlake.llm.words import gram_hashes, mix, word_hashes
 
@@ -207,3 +207,9 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3,
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the size of its shingle set and the smallest document it is connected to by near copies."""
     return similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of near copies: the one with the smallest id. Rows with a null id stay."""
+    copies = saved(similar_documents(docs).where("component_id != doc_id").select("doc_id").distinct(), "near-copies")
+    return rows_without(docs, copies, "doc_id")
