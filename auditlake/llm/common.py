@@ -53,24 +53,29 @@ def bound(value, body):
     return F.transform(F.array(value), body)[0]
 
 
-def summed(parts: DataFrame, size: int) -> np.ndarray:
-    """Element-wise sum of a column of ``size`` 64-bit counts, each row one array as bytes.
+def summed(parts: DataFrame, size: int, kind: type = np.int64) -> np.ndarray:
+    """Element-wise sum of a column of ``size`` counts, each row the bytes of one array of ``kind``.
 
     Sums within ever fewer tasks until a handful of arrays is left, so neither a
     task nor the driver receives more than a bounded number of them.
     """
-    def add(batches):
-        total = np.zeros(size, dtype=np.int64)
-        for batch in batches:
-            for part in batch.column(0):
-                total += np.frombuffer(part.as_py(), dtype=np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["counts"])
+    def adder(kind: type):
+        def add(batches):
+            total = np.zeros(size, dtype=np.int64)
+            for batch in batches:
+                for part in batch.column(0):
+                    total += np.frombuffer(part.as_py(), dtype=kind)
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["counts"])
+        return add
 
     tasks = parts.rdd.getNumPartitions()
-    parts = parts.mapInArrow(add, "counts binary")
+    if tasks > 32:
+        tasks = -(-tasks // 32)
+        parts = parts.coalesce(tasks)
+    parts = parts.mapInArrow(adder(kind), "counts binary")
     while tasks > 32:
         tasks = -(-tasks // 32)
-        parts = saved(parts, "counts").coalesce(tasks).mapInArrow(add, "counts binary")
+        parts = saved(parts, "counts").coalesce(tasks).mapInArrow(adder(np.int64), "counts binary")
     total = np.zeros(size, dtype=np.int64)
     for row in parts.toLocalIterator():
         total += np.frombuffer(row.counts, dtype=np.int64)

@@ -7,7 +7,8 @@ buckets come first. A document whose prefix looks expensive takes a longer one
 and asks for more shared members before a comparison.
 
 Comparing all documents under a shared shingle would grow with the square of a
-group of near copies. Each is compared with one hub of the group instead. Two
+group of near copies. Each that shares enough is compared with one hub of the
+group instead, and where one is close to the hub, so are the rest. Two
 documents near the same hub are then decided by their differences to it alone:
 if both lie within the threshold of the hub they are connected anyway, and if
 not, they can only link when they share a difference. Only documents far from
@@ -28,9 +29,10 @@ from auditlake.llm.common import read_table, rows_with, rows_without, saved, sum
 from auditlake.llm.components import connected_components
 from auditlake.llm.words import gram_hashes, mix, word_hashes
 
-BUCKETS = 1 << 18  # hash buckets of the shingle frequency estimate, whatever the size of the corpus
-MOST_SHARED = 4  # largest number of shared prefix members a document may ask for
-HUB_ROUNDS = 3
+BUCKET_BITS = 21
+BUCKETS = 1 << BUCKET_BITS  # hash buckets of the shingle frequency estimate, whatever the size of the corpus
+MOST_SHARED = 6  # largest number of shared prefix members a document may ask for
+HUB_ROUNDS = 2
 NEAR, FAR = 0.4, 0.3  # distances to a hub; the gap exceeds 1 - threshold for thresholds of 0.9 and more
 
 
@@ -50,20 +52,20 @@ def _profiles(k: int):
             for s in shingle_sets(batch.column(1), k):
                 sizes.append(len(s))
                 marks.append(int(np.bitwise_xor.reduce(mix(s + np.uint64(len(s)))).view(np.int64)) if len(s) else 0)
-                loads[(s >> np.uint64(64 - 18)).astype(np.int64)] += 1
+                loads[(s >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)] += 1
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.int64()), pa.nulls(len(sizes), pa.binary())],
                 names=["id", "n", "mark", "loads"])
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(1, pa.int64()), pa.array([-1], pa.int64()), pa.nulls(1, pa.int64()),
-             pa.array([loads.tobytes()], pa.binary())],
+             pa.array([np.minimum(loads, 255).astype(np.uint8).tobytes()], pa.binary())],
             names=["id", "n", "mark", "loads"])
     return run
 
 
 def _bucket_ranks(profiles: DataFrame) -> np.ndarray:
     """How far each hash bucket stands above the mean load: 0 for ordinary ones, then a step per doubling."""
-    total = summed(profiles.where("loads is not null").select("loads"), BUCKETS)
+    total = summed(profiles.where("loads is not null").select("loads"), BUCKETS, np.uint8)
     excess = np.maximum(total / max(total.mean(), 1.0) - 1.0, 0)
     return np.where(excess > 1, np.ceil(np.log2(np.maximum(excess, 1))) + 1, 0).astype(np.uint8)
 
@@ -72,8 +74,8 @@ def choose_prefix(ranks: np.ndarray, n: int, percent: int) -> tuple[int, int]:
     """Prefix length and number of members to share, by the estimated cost of the candidates.
 
     ``ranks`` are those of the document's shingles in prefix order. Reading a
-    posting costs 1 and verifying a candidate 8; at most ``postings / m``
-    documents can share ``m`` members.
+    posting costs 1 and verifying a candidate 100; at most ``postings / m``
+    documents can share ``m`` members. Even a rare shingle is met by chance in every other prefix.
     """
     shortest = n - ceil(percent * n / 100)
     best = None
@@ -81,8 +83,8 @@ def choose_prefix(ranks: np.ndarray, n: int, percent: int) -> tuple[int, int]:
         length = shortest + m
         if length > n:
             break
-        postings = float(np.sum(2.0 ** ranks[:length] - 1))
-        cost = postings * (1 + 8 / m) + length
+        postings = float(np.sum(2.0 ** ranks[:length] - 0.5))
+        cost = postings * (1 + 100 / m)
         if best is None or cost < best[0]:
             best = (cost, length, m)
     return best[1], best[2]
@@ -96,7 +98,7 @@ def _prefixes(k: int, percent: int, bucket_ranks):
             for i, s in zip(ids, shingle_sets(batch.column(1), k), strict=True):
                 if not len(s):
                     continue
-                ranks = bucket_ranks.value[(s >> np.uint64(64 - 18)).astype(np.int64)]
+                ranks = bucket_ranks.value[(s >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]
                 order = np.lexsort((s * np.uint64(0x9E3779B97F4A7C15), ranks))
                 length, shared = choose_prefix(ranks[order], len(s), percent)
                 mark = np.bitwise_xor.reduce(mix(s + np.uint64(len(s)))).view(np.int64)
@@ -160,18 +162,24 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3,
                     .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("shared").alias("shared")), "members")
     needed = saved(rows_with(texts, members.select("id").distinct(), "id"), "candidate-texts")
 
-    compared, far = None, members
+    compared = _verified(members.limit(0).select(F.col("id").alias("a"), F.col("id").alias("b")), needed, words)
+    far = members
     for _ in range(HUB_ROUNDS):
-        hubs = far.groupBy("token").agg(F.min(F.struct("id", "n")).alias("hub")).select(
-            "token", F.col("hub.id").alias("b"), F.col("hub.n").alias("n_b"))
-        met = saved(far.join(hubs, "token").where("id != b"), "met")
-        pairs = met.where(f"least(n, n_b) >= {1 - NEAR} * greatest(n, n_b)").select(F.col("id").alias("a"), "b").distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        seen = _verified(pairs, needed, words)
-        compared = seen if compared is None else compared.union(seen)
+        hubs = far.groupBy("token").agg(F.min(F.struct("id", "n", "shared")).alias("hub")).select(
+            "token", F.col("hub.id").alias("b"), F.col("hub.n").alias("n_b"), F.col("hub.shared").alias("shared_b"))
+        met = saved(far.join(hubs, "token"), "met")
+        pairs = met.where(f"id != b and least(n, n_b) >= {1 - NEAR} * greatest(n, n_b)")
+        likely = (pairs.groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("met"), F.min(F.least("shared", "shared_b")).alias("asked"))
+                  .where("met >= asked").join(compared, ["a", "b"], "left_anti"))
+        compared = compared.union(_verified(likely, needed, words))
         close = compared.where(f"`union` - common <= {FAR} * `union`").select(F.col("a").alias("id"), "b")
-        far = saved(met.join(close, ["id", "b"], "left_anti").select("token", "mark", "id", "n", "shared"), "far")
+        # Where a document is close to the hub, all others are compared with it too; elsewhere nothing is decided yet.
+        settled = saved(met.join(close, ["id", "b"], "left_semi").select("token").distinct(), "settled")
+        others = pairs.join(settled, "token", "left_semi").select(F.col("id").alias("a"), "b").distinct().join(compared, ["a", "b"], "left_anti")
+        compared = compared.union(_verified(others, needed, words))
+        close = compared.where(f"`union` - common <= {FAR} * `union`").select(F.col("a").alias("id"), "b")
+        far = saved(met.join(settled, "token", "left_anti").select(members.columns).union(
+            met.join(settled, "token", "left_semi").where("id != b").join(close, ["id", "b"], "left_anti").select(members.columns)), "far")
 
     links = [compared.where(f"100 * common >= {percent} * `union`").select("a", "b")]
     around = compared.where("delta is not null")
