@@ -22,16 +22,16 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditlake.llm.common import read_table, rows_with, rows_without, saved, summed
 from auditlake.llm.components import connected_components
 from auditlake.llm.words import gram_hashes, mix, word_hashes
 
-BUCKET_BITS = 21
+BUCKET_BITS = 20
 BUCKETS = 1 << BUCKET_BITS  # hash buckets of the shingle frequency estimate, whatever the size of the corpus
-MOST_SHARED = 6  # largest number of shared prefix members a document may ask for
+LEAST_SHARED, MOST_SHARED = 12, 16  # shared prefix members that a document may ask for; fewer if it has fewer
 HUB_ROUNDS = 2
 NEAR, FAR = 0.4, 0.3  # distances to a hub; the gap exceeds 1 - threshold for thresholds of 0.9 and more
 
@@ -66,7 +66,7 @@ def _profiles(k: int):
 def _bucket_ranks(profiles: DataFrame) -> np.ndarray:
     """How far each hash bucket stands above the mean load: 0 for ordinary ones, then a step per doubling."""
     total = summed(profiles.where("loads is not null").select("loads"), BUCKETS, np.uint8)
-    excess = np.maximum(total / max(total.mean(), 1.0) - 1.0, 0)
+    excess = np.maximum(total.astype(np.float32) / max(total.mean(), 1.0) - 1.0, 0)
     return np.where(excess > 1, np.ceil(np.log2(np.maximum(excess, 1))) + 1, 0).astype(np.uint8)
 
 
@@ -79,10 +79,8 @@ def choose_prefix(ranks: np.ndarray, n: int, percent: int) -> tuple[int, int]:
     """
     shortest = n - ceil(percent * n / 100)
     best = None
-    for m in range(1, MOST_SHARED + 1):
+    for m in range(min(LEAST_SHARED, n - shortest), min(MOST_SHARED, n - shortest) + 1):
         length = shortest + m
-        if length > n:
-            break
         postings = float(np.sum(2.0 ** ranks[:length] - 0.5))
         cost = postings * (1 + 100 / m)
         if best is None or cost < best[0]:
@@ -136,6 +134,24 @@ def _verified(pairs: DataFrame, texts: DataFrame, k: int) -> DataFrame:
                  "compared")
 
 
+def _rarest(rows: DataFrame, percent: int) -> DataFrame:
+    """``rows`` without the most frequent shingles of each document, as many as it can do without.
+
+    Documents that share ``m`` shingles still share the rarest of them when each
+    leaves out its ``m - 1`` most frequent ones, in an order that is the same for
+    all. A document with fewer than ``m`` shingles that others have goes altogether.
+    """
+    enough = F.least(F.lit(LEAST_SHARED), F.ceil(F.col("n") * percent * percent / 10_000)).cast("int")  # for partners of any size that can link
+    for _ in range(3):
+        often = rows.groupBy("token").agg(F.count("*").alias("often")).where("often > 1")
+        rows = saved(rows.join(often, "token").withColumn("own", F.count("*").over(Window.partitionBy("id"))).where(F.col("own") >= enough)
+                     .select("token", "id", "n", "shared", "often"), "shared-shingles").drop("often")
+    often = rows.groupBy("token").agg(F.count("*").alias("often"))
+    order = Window.partitionBy("id").orderBy(F.desc("often"), "token")
+    return saved(rows.join(often, "token").withColumn("skipped", enough - 1).where("often > 1").withColumn("place", F.row_number().over(order))
+                 .where("place > skipped").select("token", "id", "n", "shared", "skipped"), "rare-shingles")
+
+
 def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3,
                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, n_shingles, component_id)`` for each row: its smallest relative reachable over links.
@@ -195,9 +211,10 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3,
                      .select("a", F.col("a2").alias("b")))
     links.append(by_difference)
 
-    partner = far.select("token", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("shared").alias("shared_b"))
-    rest = (far.join(partner, "token").where(f"id < b and 100 * least(n, n_b) >= {percent} * greatest(n, n_b)")
-            .groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("met"), F.first(F.least("shared", "shared_b")).alias("asked"))
+    rare = _rarest(far, percent)
+    partner = rare.select("token", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("shared").alias("shared_b"), F.col("skipped").alias("skipped_b"))
+    rest = (rare.join(partner, "token").where(f"id < b and 100 * least(n, n_b) >= {percent} * greatest(n, n_b)")
+            .groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("met"), F.first(F.expr("least(shared, shared_b) - greatest(skipped, skipped_b)")).alias("asked"))
             .where("met >= asked"))
     links.append(_verified(rest, needed, words).where(f"100 * common >= {percent} * `union`").select("a", "b"))
 
