@@ -59,11 +59,16 @@ def decode_items(df: DataFrame, keep: tuple[str, ...] = ("seq", "event_name")) -
 
 
 def keep_upserts(df: DataFrame) -> DataFrame:
-    """Keep ``INSERT`` and ``MODIFY`` records that carry an image.
+    """Keep ``INSERT`` and ``MODIFY`` records. Any other event (``REMOVE``) is skipped; it is not an error.
 
-    Any other event (``REMOVE``) is skipped; it is not an error.
+    One without an image stays: it lacks the required fields and becomes a reject.
     """
-    return df.where(F.col("event_name").isin(*UPSERT_EVENTS) & F.col("new_image").isNotNull())
+    return df.where(F.col("event_name").isin(*UPSERT_EVENTS))
+
+
+def with_image(df: DataFrame) -> DataFrame:
+    """Upsert records that have an image to extract fields from."""
+    return keep_upserts(df).where(F.col("new_image").isNotNull())
 
 
 def one_per_seq(df: DataFrame, *same_for_copies: str) -> DataFrame:

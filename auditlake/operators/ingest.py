@@ -18,9 +18,10 @@ full parallelism whatever the layout of the input files.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from auditlake.operators import extract, feed
@@ -78,12 +79,14 @@ def reject_rows(changes: DataFrame, fallback_date: str = DEFAULT_FALLBACK_DATE)
 
 
 def ingest_batch(changes: DataFrame, root: str, fallback_date: str = DEFAULT_FALLBACK_DATE,
-                 run: str = "batch", fmt: str = "parquet", salt_buckets: int | None = None) -> IngestStats:
+                 run: str | None = None, fmt: str = "parquet", salt_buckets: int | None = None) -> IngestStats:
     """Write the log and rejects of ``changes`` under ``root``; return the counts.
 
     ``processed`` is the number of log rows written and ``errors`` the number
-    of rejects; both are observed while writing, with no extra pass.
+    of rejects; both are observed while writing, with no extra pass. A ``run``
+    replaces what an earlier attempt of that name wrote; without a name, rows are only added.
     """
+    run = run or uuid.uuid4().hex
     seen = Observation("ingest_log")
     rows = log_rows(changes, fallback_date, salt_buckets).withColumn(RUN_COLUMN, F.lit(run))
     rows = rows.observe(seen, F.count(F.lit(1)).alias("processed"))
@@ -161,18 +164,47 @@ def partitions_touched_by_arrival(changes: DataFrame,
 
 # Incremental ingest by arrival day -----------------------------------------
 
-# Seqs already written, partitioned by the arrival day whose run wrote them.
-LEDGER_SCHEMA = "seq long, arrival_date string"
+# Seqs already written, by the day they arrived on and the run that wrote them.
+LEDGER_SCHEMA = "seq long, arrival_date string, run string"
 
 
 def ledger_dir(root: str) -> str:
     return os.path.join(root, "_ingested")
 
 
+def _arrival_date() -> Column:
+    return F.coalesce(F.date_format(F.to_date("approx_arrival"), "yyyy-MM-dd"), F.lit("unknown"))
+
+
+def read_ledger(spark, root: str) -> DataFrame:
+    """The seqs that committed runs have written; empty when there are none."""
+    if not _exists(spark, ledger_dir(root)):
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir(root))
+
+
 def arrival_days(changes: DataFrame) -> list[str]:
     """Arrival days present in the feed, ascending (one value per day)."""
-    days = changes.select(F.date_format(F.to_date("approx_arrival"), "yyyy-MM-dd").alias("d")).distinct()
-    return sorted(r.d for r in days.collect() if r.d is not None)
+    return sorted(r.d for r in changes.select(_arrival_date().alias("d")).distinct().collect() if r.d != "unknown")
+
+
+def ingest_new(changes: DataFrame, root: str, run: str, fallback_date: str = DEFAULT_FALLBACK_DATE,
+               fmt: str = "parquet", commit: bool = True) -> IngestStats:
+    """Ingest the records of ``changes`` that no other run has written, in any order of arrival.
+
+    Copies of a record share their arrival time, so only the ledger's entries of
+    the days in ``changes`` are read. A run that is repeated replaces its own rows
+    and entry. Writing the entry comes last and marks the run as done.
+    """
+    days = [r.d for r in changes.select(_arrival_date().alias("d")).distinct().collect()]
+    done = read_ledger(changes.sparkSession, root).where(F.col("arrival_date").isin(days) & (F.col("run") != run)).select("seq")
+    fresh = changes.join(done, "seq", "left_anti")
+    stats = ingest_batch(fresh, root, fallback_date, run=run, fmt=fmt)
+    if commit:
+        entry = feed.keep_upserts(fresh).select("seq", _arrival_date().alias("arrival_date"), F.lit(run).alias("run")).distinct()
+        (entry.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("arrival_date", "run").parquet(ledger_dir(root)))
+    return stats
 
 
 def ingest_arrival_day(changes: DataFrame, root: str, day: str,
@@ -180,28 +212,11 @@ def ingest_arrival_day(changes: DataFrame, root: str, day: str,
                        commit: bool = True) -> IngestStats:
     """Ingest the records that arrived on ``day`` (UTC) and are not yet recorded.
 
-    The day's rows are written to their own ``run=arrival-<day>`` partitions,
-    replacing whatever an interrupted earlier attempt left there. The seqs
-    written are then recorded in a ledger partition for the day; that last
-    write marks the day done, and records already in the ledger are never
-    written again, so a rerun adds no rows.
+    Each committed run of a day has a number of its own, so records that turn up later
+    are added to those written before. An attempt that died is replaced by the next one.
     """
-    spark = changes.sparkSession
     start = F.lit(day).cast("timestamp_ntz")
     arrived = changes.where((F.col("approx_arrival") >= start)
                             & (F.col("approx_arrival") < start + F.expr("INTERVAL 1 DAY")))
-    ledger = ledger_dir(root)
-    if _exists(spark, ledger):
-        done = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.col("arrival_date") == F.lit(day)).select("seq")
-        arrived = arrived.join(done, "seq", "left_anti")
-    stats = ingest_batch(arrived, root, fallback_date, run=f"arrival-{day}", fmt=fmt)
-    if commit:
-        record_ingested(arrived, ledger, day)
-    return stats
-
-
-def record_ingested(arrived: DataFrame, ledger: str, day: str) -> None:
-    """Record the upsert seqs of an arrival day as ingested (replacing the day's entry)."""
-    seqs = feed.keep_upserts(arrived).select("seq").distinct().withColumn("arrival_date", F.lit(day))
-    seqs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("arrival_date").parquet(ledger)
+    earlier = read_ledger(changes.sparkSession, root).where(F.col("arrival_date") == day).select("run").distinct().count()
+    return ingest_new(arrived, root, f"arrival-{day}-{earlier}", fallback_date, fmt, commit)

@@ -24,7 +24,8 @@ def fingerprint(df: DataFrame, cols: Sequence[str] | None = None) -> Column:
     row's long texts.
     """
     names = list(cols) if cols is not None else df.columns
-    values = [F.col(c) for c in names]
+    # Hashes pass over NULLs, so the flags tell which column is missing.
+    values = [*(F.col(c) for c in names), F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in names))]
     return F.struct(
         F.xxhash64(*values).alias("h1"),
         F.xxhash64(F.lit("salt"), *values).alias("h2"),

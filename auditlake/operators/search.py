@@ -272,7 +272,8 @@ def export_results(df: DataFrame, path: str | None = None, export_date: str | No
     if path:
         day = export_date or _dt.datetime.now(_dt.timezone.utc).date().isoformat()
         (out.withColumn("export_date", F.lit(day)).write.mode("append")
-         .partitionBy("export_date").option("header", True).csv(path))
+         .partitionBy("export_date").option("header", True)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return out
 
 

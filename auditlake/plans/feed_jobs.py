@@ -24,7 +24,7 @@ EXPIRY_AS_OF = _dt.datetime(2026, 4, 20, tzinfo=_dt.timezone.utc)
 
 
 def _upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.keep_upserts(Tables(spark, data_dir).change_records())
+    return feed.with_image(Tables(spark, data_dir).change_records())
 
 
 def _items(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -2,10 +2,8 @@
 
 All jobs read the feed with ``readStream`` and a declared schema and keep
 their progress in a checkpoint, so they can be stopped and restarted at any
-point. Re-delivered records are dropped by a streaming deduplication on
-``seq`` whose state is bounded by a watermark on the arrival time: copies of
-a record share its arrival time and arrive together, while first deliveries
-arrive in ``seq`` (arrival) order, so no first delivery is ever late.
+point. Records may arrive in any order and more than once. The ingest asks a
+ledger of written ``seq``s, and the running aggregates keep every ``seq`` in their state.
 
 Sinks are idempotent. Each micro-batch writes into its own ``run`` (ingest)
 or ``batch`` (aggregates) partition with dynamic partition overwrite, so a
@@ -27,8 +25,6 @@ from auditlake.functions import text
 from auditlake.operators import feed, ingest
 from auditlake.sources import schemas as S
 
-# Copies of a delivery arrive within this delay of the newest arrival seen.
-DEDUP_DELAY = "1 day"
 BATCH_COLUMN = "batch"
 
 
@@ -50,15 +46,12 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def deduplicated(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop re-delivered records (same ``seq``), remembering seqs across micro-batches."""
-    # Arrival as an instant: microseconds since the epoch of the zone-less
-    # arrival time, so the session time zone cannot shift it.
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                              F.col("approx_arrival"))
-    arrival = F.timestamp_micros(micros)
-    timed = stream.withColumn("_arrival", arrival)
-    return timed.withWatermark("_arrival", delay).dropDuplicatesWithinWatermark(["seq"]).drop("_arrival")
+def deduplicated(stream: DataFrame) -> DataFrame:
+    """Drop re-delivered records (same ``seq``), however late they or their first copies arrive.
+
+    Every ``seq`` stays in the state. A bound by arrival time would drop first deliveries of a slow shard or a backfill.
+    """
+    return stream.dropDuplicates(["seq"])
 
 
 def _start(query_df: DataFrame, checkpoint: str, sink, mode: str = "append",
@@ -81,22 +74,23 @@ def ingest_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
     """Start the streaming ingest of ``source`` into ``root``; returns the query.
 
     Each micro-batch applies the batch rules to its records and writes its log
-    rows and rejects into ``run=<run_name>-<batch id>`` partitions, plus one
+    rows and rejects into ``run=<run_name>-<batch id>`` partitions, unless another
+    batch has written them, plus one
     row of counts under ``root/stats``. The default trigger processes what is
     available and stops; pass ``{"processingTime": "60 seconds"}`` to run
     continuously.
     """
-    stream = deduplicated(read_feed_stream(spark, source, max_files_per_trigger))
+    stream = read_feed_stream(spark, source, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         run = f"{run_name}-{batch_id}"
         batch.persist()
         try:
             if batch.isEmpty():
-                # A micro-batch that only advances the watermark has nothing to write.
+                # A micro-batch without rows has nothing to write.
                 stats = ingest.IngestStats(0, 0)
             else:
-                stats = ingest.ingest_batch(batch, root, fallback_date, run=run, fmt=fmt)
+                stats = ingest.ingest_new(batch, root, run, fallback_date, fmt)
             counts = spark.createDataFrame(
                 [(int(batch_id), stats.processed, stats.errors)],
                 "batch_id long, processed long, errors long",

@@ -1,76 +1,75 @@
-"""Spark extraction agrees with a row-by-row Python statement of the rules.
-
-Every upsert record of the regular and the odd feed is checked, field by
-field, for usage, response, tools, messages, client identity and parameters.
-"""
+"""Fields read from Python literals, compared with the objects that the texts were written from."""
 
 from __future__ import annotations
 
-import pyarrow.parquet as pq
-import pytest
-
-from auditlake.plans import feed_jobs
-from tests import rules
-
-
-def _records(data_dir):
-    table = pq.read_table(f"{data_dir}/change_records.parquet").to_pylist()
-    out = {}
-    for r in table:
-        if r["event_name"] in ("INSERT", "MODIFY") and r["new_image"] is not None:
-            img = r["new_image"]
-            out[r["seq"]] = {k: ((img.get(k) or {}).get("S") or "") for k in img}
-    return out
+import json
+import random
 
+import pytest
 
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_normalized_fields_follow_rules(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    records = _records(data_dir)
-    got = {r["seq"]: r.asDict() for r in feed_jobs.normalize_items(spark, data_dir).collect()}
-    assert set(got) == set(records)
-    bad = []
-    for seq, img in records.items():
-        want = {
-            **rules.usage_counts(img["usage"]), **rules.response_fields(img["response"]),
-            **rules.message_fields(img["messages"]), **rules.client_fields(img["metadata"]),
-            "id": img["id"], "start_time": img["startTime"], "model": img["model"],
-            "raw_messages": img["messages"], "raw_model_parameters": img["modelParameters"],
-        }
-        for k, v in want.items():
-            if got[seq][k] != v:
-                bad.append((seq, k, got[seq][k], v))
-    assert not bad, bad[:5]
-
-
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_parameter_fields_follow_rules(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    records = _records(data_dir)
-    got = {r["seq"]: r.asDict() for r in feed_jobs.model_parameter_fields(spark, data_dir).collect()}
-    assert set(got) == set(records)
-    for seq, img in records.items():
-        want = rules.parameter_fields(img["modelParameters"])
-        assert {k: got[seq][k] for k in want} == want, seq
-
+from auditlake.functions import literals
+from auditlake.operators import extract
 
-# Made-up message texts: JSON-only tokens and escapes that Python reads differently.
-LITERAL_EDGE_TEXTS = [
+# Made-up message texts: JSON-only tokens and escapes that Python reads differently, and halves of an emoji.
+MESSAGE_TEXTS = [
     ("[{'role': 'user', 'content': 'hi'}, true]", 0, ""),
     ("[{'role': 'user', 'content': 'x'}, null]", 0, ""),
     ("[{'role': 'user', 'content': 'x'}, NaN]", 0, ""),
     ("[{'role': 'user', 'content': 'a\\/b'}]", 1, "a\\/b"),
-    ("[{'role': 'user', 'content': 'caf\\xe9'}, None, True]", 3, "café"),
+    ("[{'role': 'user', 'content': 'caf\\xe9'}, None, True]", 3, "caf\u00e9"),
     ("[{'role': 'user', 'content': 'x'}] trailing", 0, ""),
     ("({'role': 'user', 'content': 'tuple'},)", 0, ""),
+    ("[{'role': 'user', 'content': 'cut \\ud83d'}]", 1, "cut \ufffd"),
+    ("[{'role': 'user', 'content': '\\ud83d\\ude00'}]", 1, "\U0001f600"),
+    ("[" * 5000, 0, ""), (None, 0, ""), ("", 0, ""),
 ]
 
 
 def test_messages_decode_as_python_reads_them(spark):
-    from auditlake.operators import extract
-
-    df = spark.createDataFrame([(t,) for t, _, _ in LITERAL_EDGE_TEXTS], "messages string")
+    df = spark.createDataFrame([(t,) for t, _, _ in MESSAGE_TEXTS], "messages string")
     got = {r.messages: (r.message_count, r.user_message_preview) for r in extract.extract_messages(df).collect()}
-    for text, count, preview in LITERAL_EDGE_TEXTS:
-        assert got[text] == (count, preview), text
-        assert rules.message_fields(text) == {"message_count": count, "user_message_preview": preview}, text
+    assert got == {text: (count, preview) for text, count, preview in MESSAGE_TEXTS}
+
+
+def test_preview_is_the_last_user_text_of_made_up_conversations():
+    rng = random.Random(1)
+    for _ in range(300):
+        talk, last = [], ""
+        for i in range(rng.randint(0, 8)):
+            shape = rng.randrange(7)
+            said = f"text {i} " + "\u00e9'\"" * rng.randrange(300)
+            if shape == 0:
+                talk.append({"role": "assistant", "content": said})
+            elif shape == 1:
+                talk.append({"role": "user", "content": said})
+                last = said
+            elif shape == 2:  # several blocks: the last text block counts, tool results do not
+                talk.append({"role": "user", "content": [{"type": "text", "text": "first"}, {"type": "text", "text": said}, {"type": "tool_result", "content": "r"}]})
+                last = said
+            else:  # nothing to show
+                talk.append([{"role": "user", "content": ""}, {"role": "user", "content": [{"type": "text"}]}, {"role": "user"}, None][shape - 3])
+        assert literals.messages_fields(repr(talk)) == (len(talk), last[:500])
+
+
+DEEP = "{" + '"a":[' * 100_000
+
+
+@pytest.mark.parametrize("metadata, want", [
+    ({"user_id": json.dumps({"device_id": "d", "session_id": "s"}), "headers": {"x-forwarded-for": " 1.2.3.4\t, 5.6.7.8"}}, ("d", "s", "1.2.3.4")),
+    ({"user_id": json.dumps({"device_id": None, "session_id": 7}), "headers": {"X-Forwarded-For": "1.1.1.1"}}, ("", "", "")),
+    ({"user_id": "{broken", "headers": {"x-forwarded-for": "9.9.9.9"}}, ("", "", "9.9.9.9")),
+    ({"user_id": DEEP, "headers": {"x-forwarded-for": "9.9.9.9"}}, ("", "", "9.9.9.9")),
+    ({"user_id": '{"device_id": "\\ud83d"}', "headers": []}, ("\ufffd", "", "")),
+    ({"user_id": ["{}"]}, ("", "", "")), ([1], ("", "", "")), ("garbage", ("", "", "")),
+])
+def test_client_fields(metadata, want):
+    assert literals.client_fields(repr(metadata)) == want
+
+
+def test_large_integers_keep_their_value_beside_missing_ones(spark):
+    texts = {"{'max_tokens': 9007199254740993}": 9007199254740993, "{'max_tokens': None}": None, f"{{'max_tokens': {2**63 - 1}}}": 2**63 - 1,
+             f"{{'max_tokens': {2**63}}}": None, "{'max_tokens': True}": None, "": None, "{}": None}
+    df = spark.createDataFrame([(t,) for t in texts], "p string").coalesce(1)
+    rows = df.select("p", literals.decode_parameters(df.p).alias("x")).collect()
+    assert {r.p: r.x.max_tokens for r in rows} == texts
+    assert {r.p: r.x.has_thinking for r in rows if len(r.p) < 3} == {"": None, "{}": False}

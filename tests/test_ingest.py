@@ -26,8 +26,8 @@ def _expected_log(spark, data_dir):
 
 def test_batch_ingest_writes_valid_rows_once_and_reruns_idempotently(spark, sf001, scratch):
     changes = Tables(spark, sf001).change_records()
-    first = ingest.ingest_batch(changes, scratch)
-    again = ingest.ingest_batch(changes, scratch)
+    first = ingest.ingest_batch(changes, scratch, run="april")
+    again = ingest.ingest_batch(changes, scratch, run="april")
     log = ingest.read_log(spark, scratch)
     assert_same(spark_rows(log), spark_rows(_expected_log(spark, sf001)), "batch log")
     assert first == again
@@ -38,10 +38,45 @@ def test_batch_ingest_writes_valid_rows_once_and_reruns_idempotently(spark, sf00
     assert first.processed + first.errors == distinct_upserts
 
 
+def test_runs_without_a_name_only_add_rows(spark, sf001, scratch):
+    changes = Tables(spark, sf001).change_records()
+    halves = [changes.where(f"seq % 2 = {k}") for k in (0, 1)]
+    processed = [ingest.ingest_batch(half, scratch).processed for half in halves]
+    assert ingest.read_log(spark, scratch).count() == sum(processed) == _expected_log(spark, sf001).count()
+
+
+def test_records_that_arrive_later_on_an_ingested_day_are_added(spark, sf001, scratch):
+    changes = Tables(spark, sf001).change_records()
+    day = ingest.arrival_days(changes)[3]
+    arrived = changes.where(F.to_date("approx_arrival") == day)
+    want = ingest.log_rows(arrived).count()
+    first = ingest.ingest_arrival_day(changes.where("seq % 2 = 0"), scratch, day)
+    died = ingest.ingest_arrival_day(changes, scratch, day, commit=False)
+    second = ingest.ingest_arrival_day(changes, scratch, day)
+    third = ingest.ingest_arrival_day(changes, scratch, day)
+    assert 0 < first.processed < want and died == second and third.processed == 0
+    assert first.processed + second.processed == want == ingest.read_log(spark, scratch).count()
+
+
+def test_stream_takes_files_in_any_order(spark, sf001, scratch):
+    os.makedirs(os.path.join(scratch, "feed"))
+    paths = _split_feed(sf001, os.path.join(scratch, "feed"))
+    for age, path in enumerate(paths):  # the newest records are read first
+        os.utime(path, (1_700_000_000 - age * 100,) * 2)
+    root = os.path.join(scratch, "out")
+    jobs.run_to_end(jobs.ingest_stream(spark, os.path.join(scratch, "feed"), root, os.path.join(scratch, "checkpoint"), max_files_per_trigger=1))
+    assert_same(spark_rows(ingest.read_log(spark, root)), spark_rows(_expected_log(spark, sf001)), "log")
+
+
 def test_rejects_keep_the_tagged_key_attributes(spark, odd):
     source = {r["seq"]: r for r in pq.read_table(f"{odd}/change_records.parquet").to_pylist()}
-    for row in feed_jobs.feed_rejects(spark, odd).collect():
-        image = source[row.seq]["new_image"]
+    rejects = feed_jobs.feed_rejects(spark, odd).collect()
+    attribute = lambda r, k: (((r["new_image"] or {}).get(k) or {}).get("S")) or ""
+    assert {r.seq for r in rejects} == {
+        k for k, r in source.items() if r["event_name"] in ("INSERT", "MODIFY") and not (attribute(r, "id") and attribute(r, "startTime"))}
+    assert len(rejects) == feed_jobs.feed_ingest_stats(spark, odd).agg(F.sum("errors")).first()[0]
+    for row in rejects:
+        image = source[row.seq]["new_image"] or {}
         want = {
             k: {t: v for t, v in image[k].items() if v is not None}
             for k in ("id", "startTime", "model", "call_type") if image.get(k) is not None

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from auditlake.operators import rows, search
 from auditlake.operators import extract, feed, ingest, lifecycle
 from auditlake.plans.workspace import Tables
 from auditlake.sources import tables
@@ -69,3 +70,16 @@ def test_split_valid_is_complementary(spark, odd):
     valid, invalid = feed.split_valid(upserts)
     assert valid.count() + invalid.count() == upserts.count()
     assert extract.normalize(feed.decode_items(valid)).where("id = '' or start_time = ''").count() == 0
+
+
+def test_exported_csv_keeps_outer_white_space(spark, scratch):
+    df = spark.createDataFrame([(1, "  padded\t"), (2, " ")], "n int, text string")
+    search.export_results(df, f"{scratch}/export", "2026-01-05")
+    back = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(f"{scratch}/export/export_date=2026-01-05"))
+    assert {r.n: r.text for r in back.collect()} == {"1": "  padded\t", "2": " "}
+
+
+def test_rows_that_differ_in_which_value_is_missing_stay_apart(spark):
+    df = spark.createDataFrame([("x", None, 1), (None, "x", 1), (None, "x", 1)], "device string, session string, n int")
+    assert rows.distinct_rows(df, ["n"]).count() == 2
