@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
+import zlib
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -53,30 +57,27 @@ def bound(value, body):
     return F.transform(F.array(value), body)[0]
 
 
-def summed(parts: DataFrame, size: int, kind: type = np.int64) -> np.ndarray:
-    """Element-wise sum of a column of ``size`` counts, each row the bytes of one array of ``kind``.
+def summed(parts: DataFrame, size: int, kind: type = np.int64, finish: Callable[[np.ndarray], np.ndarray] = lambda total: total) -> np.ndarray:
+    """``finish`` of the element-wise sum of ``size`` counts, each row of ``parts`` the bytes of one array of ``kind``.
 
-    Sums within ever fewer tasks until a handful of arrays is left, so neither a
-    task nor the driver receives more than a bounded number of them.
+    Sums within ever fewer tasks, so that neither a task nor the driver receives
+    more than a bounded number of arrays. ``finish`` runs in the last task, and only what it returns
+    is sent to the driver, compressed.
     """
-    def adder(kind: type):
+    def adder(kind: type, last: bool):
         def add(batches):
             total = np.zeros(size, dtype=np.int64)
             for batch in batches:
                 for part in batch.column(0):
                     total += np.frombuffer(part.as_py(), dtype=kind)
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["counts"])
+            out = zlib.compress(pickle.dumps(finish(total)), 1) if last else total.tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([out], pa.binary())], names=["counts"])
         return add
 
     tasks = parts.rdd.getNumPartitions()
-    if tasks > 32:
-        tasks = -(-tasks // 32)
-        parts = parts.coalesce(tasks)
-    parts = parts.mapInArrow(adder(kind), "counts binary")
     while tasks > 32:
         tasks = -(-tasks // 32)
-        parts = saved(parts, "counts").coalesce(tasks).mapInArrow(adder(np.int64), "counts binary")
-    total = np.zeros(size, dtype=np.int64)
-    for row in parts.toLocalIterator():
-        total += np.frombuffer(row.counts, dtype=np.int64)
-    return total
+        parts = saved(parts.coalesce(tasks).mapInArrow(adder(kind, False), "counts binary"), "counts")
+        kind = np.int64
+    last = parts.coalesce(1).mapInArrow(adder(kind, True), "counts binary").first()
+    return pickle.loads(zlib.decompress(last.counts)) if last else finish(np.zeros(size, dtype=np.int64))

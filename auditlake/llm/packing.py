@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.llm.common import read_table, summed
+from auditlake.llm.common import read_table, saved, summed
 from auditlake.llm.words import word_hashes
 
 LENGTH = 2048
@@ -142,7 +142,8 @@ def pack(docs: DataFrame, tokenizer_path: str, with_ids: bool = False, length: i
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     total = docs.agg(F.sum(F.octet_length("text")).alias("bytes"), F.count("*").alias("n")).first()
-    found = summed(texts.mapInArrow(_term_counts, "counts binary"), 1 << TERM_BITS)
+    # Saved first: its sums are added in fewer tasks than read the texts.
+    found = summed(saved(texts.mapInArrow(_term_counts, "counts binary"), "term-counts"), 1 << TERM_BITS)
     rarity = spark.sparkContext.broadcast(np.log(1 + (total.n - found + 0.5) / (found + 0.5)).astype(np.float32))
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())

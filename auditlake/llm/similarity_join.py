@@ -65,9 +65,11 @@ def _profiles(k: int):
 
 def _bucket_ranks(profiles: DataFrame) -> np.ndarray:
     """How far each hash bucket stands above the mean load: 0 for ordinary ones, then a step per doubling."""
-    total = summed(profiles.where("loads is not null").select("loads"), BUCKETS, np.uint8)
-    excess = np.maximum(total.astype(np.float32) / max(total.mean(), 1.0) - 1.0, 0)
-    return np.where(excess > 1, np.ceil(np.log2(np.maximum(excess, 1))) + 1, 0).astype(np.uint8)
+    def ranks(total: np.ndarray) -> np.ndarray:
+        excess = np.maximum(total.astype(np.float32) / max(total.mean(), 1.0) - 1.0, 0)
+        return np.where(excess > 1, np.ceil(np.log2(np.maximum(excess, 1))) + 1, 0).astype(np.uint8)
+
+    return summed(profiles.where("loads is not null").select("loads"), BUCKETS, np.uint8, ranks)
 
 
 def choose_prefix(ranks: np.ndarray, n: int, percent: int) -> tuple[int, int]:
