@@ -8,11 +8,11 @@ and asks for more shared members before a comparison.
 
 Comparing all documents under a shared shingle would grow with the square of a
 group of near copies. Each that shares enough is compared with one hub of the
-group instead, and where one is close to the hub, so are the rest. Two
-documents near the same hub are then decided by their differences to it alone:
-if both lie within the threshold of the hub they are connected anyway, and if
-not, they can only link when they share a difference. Only documents far from
-several hubs in turn are compared pair by pair.
+group instead, and where one is close to the hub, so are the rest. Documents
+near the same hub are then decided by their differences to the group's consensus
+alone: most are connected through the member closest to it, and the others can only link when
+they share a difference. Only documents far from several hubs in turn are
+compared pair by pair.
 """
 
 from __future__ import annotations
@@ -154,6 +154,40 @@ def _rarest(rows: DataFrame, percent: int) -> DataFrame:
                  .where("place > skipped").select("token", "id", "n", "shared", "skipped"), "rare-shingles")
 
 
+def _links_around_hubs(near: DataFrame, percent: int) -> list[DataFrame]:
+    """Edges ``(a, b)`` that connect all linked documents among those near the same hub.
+
+    Each document is described by its differences to the group's consensus: the
+    hub, changed wherever more than half of the group differs from it. Two
+    documents then link when ``excess_1 + excess_2 <= 2 * (100 + percent) * both``,
+    ``both`` being the differences they share and ``excess`` a number of each alone.
+    Pairs that need no shared difference are all linked with the document
+    of the least excess. The others are found by the differences they share, and
+    those of the consensus are no longer among them.
+    """
+    differences = near.select("b", F.explode("delta").alias("token")).groupBy("b", "token").agg(F.count("*").alias("having"))
+    usual = (differences.join(near.groupBy("b").agg(F.count("*").alias("members")), "b").where("2 * having > members")
+             .groupBy("b").agg(F.collect_list("token").alias("usual")))
+    own = F.coalesce("usual", F.array().cast("array<long>"))
+    centred = saved(near.join(usual, "b", "left").select(
+        "a", "b", F.col("n_a").alias("n"), F.concat(F.array_except("delta", own), F.array_except(own, "delta")).alias("delta"),
+        F.expr(f"100 * common >= {percent} * `union`").alias("linked"),
+    ).withColumn("excess", (100 + percent) * F.size("delta") - (100 - percent) * F.col("n")), "differences")
+
+    least = centred.groupBy("b").agg(F.min(F.struct("excess", "a", "linked")).alias("least"))
+    by_least = F.col("excess") + F.col("least.excess") <= 0
+    placed = centred.join(least, "b").withColumn("connected", by_least | (F.col("linked") & F.col("least.linked")))
+    to_least = placed.where(by_least & (F.col("a") != F.col("least.a"))).select("a", F.col("least.a").alias("b"))
+
+    spread = placed.select("a", "b", "n", "excess", "connected", F.explode("delta").alias("token"))
+    other = spread.select("b", "token", *(F.col(c).alias(f"{c}_2") for c in ("a", "n", "excess", "connected")))
+    by_difference = (spread.where("not connected").join(other, ["b", "token"])
+                     .where(f"(connected_2 or a < a_2) and a != a_2 and 100 * least(n, n_2) >= {percent} * greatest(n, n_2)")
+                     .groupBy("a", "a_2", "b").agg(F.count("*").alias("both"), F.first(F.expr("excess + excess_2")).alias("excess"))
+                     .where(f"excess <= {2 * (100 + percent)} * both").select("a", F.col("a_2").alias("b")))
+    return [to_least, by_difference]
+
+
 def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3,
                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, n_shingles, component_id)`` for each row: its smallest relative reachable over links.
@@ -200,18 +234,7 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3,
             met.join(settled, "token", "left_semi").where("id != b").join(close, ["id", "b"], "left_anti").select(members.columns)), "far")
 
     links = [compared.where(f"100 * common >= {percent} * `union`").select("a", "b")]
-    around = compared.where("delta is not null")
-    around = around.select("a", "b", F.col("n_a").alias("n"), "delta", F.size("delta").alias("d"),
-                           (F.expr(f"100 * common >= {percent} * `union`")).alias("linked"))
-    spread = around.select("a", "b", "n", "d", "linked", F.explode("delta").alias("token"))
-    other = spread.select(F.col("a").alias("a2"), "b", F.col("n").alias("n2"), F.col("d").alias("d2"), F.col("linked").alias("linked2"), "token")
-    by_difference = (spread.where("not linked").join(other, ["b", "token"])
-                     .where(f"(linked2 or a < a2) and a != a2 and 100 * least(n, n2) >= {percent} * greatest(n, n2)")
-                     .groupBy("a", "a2", "b").agg(F.count("*").alias("both"), *(F.first(c).alias(c) for c in ("n", "n2", "d", "d2")))
-                     .withColumn("apart", F.expr("d + d2 - 2 * both"))
-                     .where(f"100 * (n + n2 - apart) >= {percent} * (n + n2 + apart)")
-                     .select("a", F.col("a2").alias("b")))
-    links.append(by_difference)
+    links += _links_around_hubs(compared.where("delta is not null"), percent)
 
     rare = _rarest(far, percent)
     partner = rare.select("token", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("shared").alias("shared_b"), F.col("skipped").alias("skipped_b"))

@@ -64,3 +64,21 @@ def test_empty_table_null_ids_and_clashing_columns(spark):
     rows = [(None, "a b c d", 1, "x", 1), (2, "a b c d", None, None, None), (2, "a b c d", 1, "y", 2), (3, "A b c d", 0, "", 0)]
     got = similar_documents(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (2, 2), (2, 2), (3, 2)]
+
+
+def test_a_large_group_of_copies_that_are_barely_linked(spark):
+    """Made-up copies of one text, each edited about as much as the threshold allows between two of them."""
+    rng = random.Random(4)
+    base = [f"w{rng.randrange(5000)}" for _ in range(300)]
+    rows = []
+    for i in range(120):
+        copy = list(base)
+        for _ in range(rng.randint(1, 5)):
+            copy[rng.randrange(len(copy))] = f"e{rng.randrange(60)}"
+        if i % 3 == 0:
+            copy[100:104] = ["another", "common", "edit", "here"]
+        rows.append((i, " ".join(copy)))
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    want = brute_force(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+    assert 1 < len({component for _, component in want.values()}) < 100
