@@ -130,8 +130,15 @@ def _compare(k: int):
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, k: int) -> DataFrame:
-    left, right = (texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-    both = pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+    """The pairs ``(a, b)`` with what ``_compare`` finds.
+
+    They are saved first: with their size known, Spark sends few pairs to the
+    texts instead of shuffling all texts, and of the second side only texts that occur in a pair move.
+    """
+    pairs = saved(pairs.select("a", "b"), "pairs")
+    left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")).join(pairs, "a")
+    right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")).join(pairs.select("b").distinct(), "b", "left_semi")
+    both = left.join(right, "b").select("a", "b", "text_a", "text_b")
     return saved(both.mapInArrow(_compare(k), "a long, b long, n_a long, n_b long, common long, `union` long, delta array<long>"),
                  "compared")
 
