@@ -186,12 +186,27 @@ def _links_around_hubs(near: DataFrame, percent: int) -> list[DataFrame]:
     placed = centred.join(least, "b").withColumn("connected", by_least | (F.col("linked") & F.col("least.linked")))
     to_least = placed.where(by_least & (F.col("a") != F.col("least.a"))).select("a", F.col("least.a").alias("b"))
 
-    spread = placed.select("a", "b", "n", "excess", "connected", F.explode("delta").alias("token"))
-    other = spread.select("b", "token", *(F.col(c).alias(f"{c}_2") for c in ("a", "n", "excess", "connected")))
-    by_difference = (spread.where("not connected").join(other, ["b", "token"])
-                     .where(f"(connected_2 or a < a_2) and a != a_2 and 100 * least(n, n_2) >= {percent} * greatest(n, n_2)")
-                     .groupBy("a", "a_2", "b").agg(F.count("*").alias("both"), F.first(F.expr("excess + excess_2")).alias("excess"))
-                     .where(f"excess <= {2 * (100 + percent)} * both").select("a", F.col("a_2").alias("b")))
+    # Of a pair, the member with more excess has more than the least member's deficit. So each knows how many
+    # differences the two must share, and may leave out one less than that of its most frequent ones.
+    scale = 2 * (100 + percent)
+    deficit = -F.col("least.excess")
+    placed = placed.withColumn("more", F.when(F.col("excess") > deficit, F.ceil((F.col("excess") - deficit) / scale))).withColumn(
+        "less", F.greatest(F.lit(1), F.ceil((F.col("excess") + F.greatest("excess", deficit)) / scale)))
+    spread = placed.select("a", "b", "n", "excess", "connected", "more", "less", F.explode("delta").alias("token"))
+    often = spread.groupBy("b", "token").agg(F.count("*").alias("having"))
+    order = Window.partitionBy("a", "b").orderBy(F.desc("having"), "token")
+    ordered = saved(spread.join(often, ["b", "token"]).withColumn("place", F.row_number().over(order))
+                    .where("having > 1 and place >= least(more, less)"), "frequent-differences")
+    one = ordered.where("place >= more")
+    other = ordered.where("place >= less").select("b", "token", *(F.col(c).alias(f"{c}_2") for c in ("a", "n", "excess", "connected")))
+    met = (one.join(other, ["b", "token"])
+           .where("(excess > excess_2 or excess = excess_2 and a < a_2) and a != a_2 and not (connected and connected_2)")
+           .where(f"100 * least(n, n_2) >= {percent} * greatest(n, n_2)").select("a", "a_2", "b").distinct())
+    first = centred.select("a", "b", "excess", "delta")
+    second = centred.select(F.col("a").alias("a_2"), "b", F.col("excess").alias("excess_2"), F.col("delta").alias("delta_2"))
+    by_difference = (met.join(first, ["a", "b"]).join(second, ["a_2", "b"])
+                     .where(F.col("excess") + F.col("excess_2") <= scale * F.size(F.array_intersect("delta", "delta_2")))
+                     .select("a", F.col("a_2").alias("b")))
     return [to_least, by_difference]
 
 
