@@ -93,7 +93,7 @@ def choose_prefix(ranks: np.ndarray, n: int, percent: int) -> tuple[int, int]:
 def _prefixes(k: int, percent: int, bucket_ranks):
     def run(batches):
         for batch in batches:
-            columns = [[], [], [], [], []]
+            columns = [[], [], [], []]
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for i, s in zip(ids, shingle_sets(batch.column(1), k), strict=True):
                 if not len(s):
@@ -101,14 +101,12 @@ def _prefixes(k: int, percent: int, bucket_ranks):
                 ranks = bucket_ranks.value[(s >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]
                 order = np.lexsort((s * np.uint64(0x9E3779B97F4A7C15), ranks))
                 length, shared = choose_prefix(ranks[order], len(s), percent)
-                mark = np.bitwise_xor.reduce(mix(s + np.uint64(len(s)))).view(np.int64)
-                for column, value in zip(columns, (s[order[:length]].view(np.int64), np.full(length, mark),
-                                                   np.full(length, i), np.full(length, len(s), np.int32),
-                                                   np.full(length, shared, np.int8)), strict=True):
+                for column, value in zip(columns, (s[order[:length]].view(np.int64), np.full(length, i),
+                                                   np.full(length, len(s), np.int32), np.full(length, shared, np.int8)), strict=True):
                     column.append(value)
             if columns[0]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns],
-                                                 names=["token", "mark", "id", "n", "shared"])
+                                                 names=["token", "id", "n", "shared"])
     return run
 
 
@@ -229,11 +227,11 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3,
     rows = profiles.where("n >= 0").select("id", "n", "mark")
     classes = saved(rows.where("n > 0 and id is not null").groupBy("mark", "n").agg(F.min("id").alias("first_id")), "classes")
 
-    prefix = saved(texts.where("id is not null").mapInArrow(
-        _prefixes(words, percent, ranks), "token long, mark long, id long, n int, shared byte"), "prefixes")
-    common = prefix.groupBy("token").agg(F.min("mark").alias("x"), F.max("mark").alias("y")).where("x != y").select("token")
-    members = saved(prefix.join(common, "token").groupBy("token", "mark")
-                    .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("shared").alias("shared")), "members")
+    # One text of each group of equal sets takes part from here on.
+    firsts = rows_with(texts, classes.select(F.col("first_id").alias("id")).distinct(), "id")
+    prefix = saved(firsts.mapInArrow(_prefixes(words, percent, ranks), "token long, id long, n int, shared byte"), "prefixes")
+    common = prefix.groupBy("token").agg(F.count("*").alias("often")).where("often > 1").select("token")
+    members = saved(prefix.join(common, "token").distinct(), "members")
     needed = saved(rows_with(texts, members.select("id").distinct(), "id"), "candidate-texts")
 
     compared = _verified(members.limit(0).select(F.col("id").alias("a"), F.col("id").alias("b")), needed, words)
