@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.functions import dates
-from auditlake.operators.sizing import broadcast_if_small, collect_small_list
+from auditlake.operators.sizing import broadcast_if_small
 
 # Model families, checked in this order against the lower-cased model name.
 MODEL_FAMILIES = ["opus", "sonnet", "haiku", "gpt", "gemini"]
@@ -210,11 +210,11 @@ def team_access(calls: DataFrame, teams: DataFrame) -> DataFrame:
 def allowlist_gaps(teams: DataFrame, catalog: DataFrame, aliases: DataFrame) -> DataFrame:
     """Names of the full configured list (models and aliases) each restricted team lacks.
 
-    The configured list is a bounded dimension, so it is gathered once (after
-    a size check) and compared with every team's list as an array.
+    The configured names become one array, read as a scalar subquery, and are
+    compared with every team's list.
     """
-    names = sorted(set(collect_small_list(catalog, "model_name")) | set(collect_small_list(aliases, "alias")))
-    full = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
-    restricted = teams.where(F.size("models") > 0)
-    missing = F.explode(F.array_except(full, F.col("models")))
+    names = catalog.select(F.col("model_name").alias("name")).union(aliases.select("alias"))
+    configured = names.agg(F.sort_array(F.collect_set("name")))
+    restricted = teams.where(F.size("models") > 0).withColumn("_configured", configured.scalar())
+    missing = F.explode(F.array_except("_configured", "models"))
     return restricted.select("team_id", "team_alias", missing.alias("missing_name"))

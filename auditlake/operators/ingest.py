@@ -8,11 +8,11 @@ again writes the same log instead of doubling it, and a run that died midway
 is repaired by running it again.
 
 Plan per write: one shuffle. Rows are hash-partitioned by their day and a
-salt derived from ``seq``; copies of a re-delivered record share both, so
-the deduplication on ``seq`` runs inside that partitioning with no second
-exchange, and a day holding a large share of the feed is spread over the
-salt buckets. Extraction runs after the shuffle, on deduplicated rows, with
-full parallelism whatever the layout of the input files.
+file number derived from ``seq``; copies of a re-delivered record share both,
+so the deduplication on ``seq`` runs inside that partitioning with no second
+exchange. An ordinary day is written as one file, and a day holding a large
+share of the feed as several. Extraction runs after the shuffle, on
+deduplicated rows, whatever the layout of the input files.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from auditlake.operators import extract, feed
+from auditlake.operators.sizing import ROWS_PER_FILE, file_of_day
 from auditlake.sources import tables
 from auditlake.sources.schemas import LOG_COLUMNS, PARTITION_COLUMNS
 
@@ -46,19 +47,15 @@ def errors_dir(root: str) -> str:
     return os.path.join(root, "errors")
 
 
-def _salt_buckets(df: DataFrame, salt_buckets: int | None) -> int:
-    return salt_buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def log_rows(changes: DataFrame, fallback_date: str = DEFAULT_FALLBACK_DATE,
-             salt_buckets: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+             rows_per_file: int = ROWS_PER_FILE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid upsert records as log rows (26 columns plus ``keep``), once per ``seq``."""
-    n = _salt_buckets(changes, salt_buckets)
+    n = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     valid, _ = feed.split_valid(feed.keep_upserts(changes))
     dated = feed.with_partition_columns(valid, feed.attribute_text("startTime"), fallback_date)
-    salted = dated.withColumn("_salt", F.pmod(F.xxhash64("seq"), F.lit(n)))
-    spread = salted.repartition(n, *PARTITION_COLUMNS, "_salt")
-    once = feed.one_per_seq(spread, *PARTITION_COLUMNS, "_salt")
+    filed = dated.withColumn("_file", file_of_day(dated, PARTITION_COLUMNS, F.xxhash64("seq"), rows_per_file))
+    spread = filed.repartition(n, *PARTITION_COLUMNS, "_file")
+    once = feed.one_per_seq(spread, *PARTITION_COLUMNS, "_file")
     items = feed.decode_items(once, keep=tuple(dict.fromkeys(("seq", *keep, *PARTITION_COLUMNS))))
     out = extract.normalize(items, keep=tuple(dict.fromkeys(("seq", *keep, *PARTITION_COLUMNS))))
     return out.select(*keep, *LOG_COLUMNS)
@@ -79,7 +76,7 @@ def reject_rows(changes: DataFrame, fallback_date: str = DEFAULT_FALLBACK_DATE)
 
 
 def ingest_batch(changes: DataFrame, root: str, fallback_date: str = DEFAULT_FALLBACK_DATE,
-                 run: str | None = None, fmt: str = "parquet", salt_buckets: int | None = None) -> IngestStats:
+                 run: str | None = None, fmt: str = "parquet", rows_per_file: int = ROWS_PER_FILE) -> IngestStats:
     """Write the log and rejects of ``changes`` under ``root``; return the counts.
 
     ``processed`` is the number of log rows written and ``errors`` the number
@@ -88,7 +85,7 @@ def ingest_batch(changes: DataFrame, root: str, fallback_date: str = DEFAULT_FAL
     """
     run = run or uuid.uuid4().hex
     seen = Observation("ingest_log")
-    rows = log_rows(changes, fallback_date, salt_buckets).withColumn(RUN_COLUMN, F.lit(run))
+    rows = log_rows(changes, fallback_date, rows_per_file).withColumn(RUN_COLUMN, F.lit(run))
     rows = rows.observe(seen, F.count(F.lit(1)).alias("processed"))
     tables.write_audit_log(rows, log_dir(root), fmt=fmt, mode="overwrite",
                            extra_partitions=(RUN_COLUMN,))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from auditlake.functions import dates
 from auditlake.operators import feed, rows
+from auditlake.operators.sizing import ROWS_PER_FILE, file_of_day
 from auditlake.sources.schemas import LOG_COLUMNS, PARTITION_COLUMNS
 
 SNAPSHOT_COLUMNS = ["id", "start_time", "end_time", "call_type", "model", "ttl", "last_seq", "last_event"]
@@ -103,6 +104,12 @@ def partition_ages(df: DataFrame, kind: str, as_of: str) -> DataFrame:
     )
 
 
+def result_ages(results: DataFrame, as_of: str) -> DataFrame:
+    """Adds ``age_days`` and ``expired`` to rows that carry the ``export_date`` of a stored search result."""
+    age = F.datediff(F.lit(as_of).cast("date"), F.col("export_date"))
+    return results.withColumn("age_days", age).withColumn("expired", age >= RETENTION_DAYS["results"])
+
+
 def apply_retention(df: DataFrame, kind: str, as_of: str) -> tuple[DataFrame, DataFrame]:
     """``(kept, expired)`` rows by the age of their day partition; deletes nothing."""
     day = dates.date_of_parts(F.col("year"), F.col("month"), F.col("day"))
@@ -121,17 +128,16 @@ def refile_by_start_day(log: DataFrame) -> DataFrame:
     return out
 
 
-def migrate_legacy_log(log: DataFrame, salt_buckets: int | None = None) -> DataFrame:
+def migrate_legacy_log(log: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """The legacy log with every row in its own day and exact repeats removed.
 
-    Rows are hash-partitioned by day and a salt derived from the row's
-    fingerprint, so a busy day is spread over many tasks, each day's files are
-    written by few tasks, and the deduplication needs no second shuffle.
+    Rows are hash-partitioned by day and a file number derived from the row's
+    fingerprint, so a busy day is spread over several tasks, other days become
+    one file each, and the deduplication needs no second shuffle.
     """
-    spark = log.sparkSession
-    n = salt_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     refiled = refile_by_start_day(log.select(*LOG_COLUMNS))
     fp = rows.fingerprint(refiled, LOG_COLUMNS)
-    salted = refiled.withColumn("_salt", F.pmod(fp["h1"], F.lit(n)))
-    spread = salted.repartition(n, *PARTITION_COLUMNS, "_salt")
-    return spread.dropDuplicates([*PARTITION_COLUMNS, "_salt", *LOG_COLUMNS]).select(*LOG_COLUMNS)
+    filed = refiled.withColumn("_file", file_of_day(refiled, PARTITION_COLUMNS, fp["h1"], rows_per_file))
+    spread = filed.repartition(n, *PARTITION_COLUMNS, "_file")
+    return spread.dropDuplicates([*PARTITION_COLUMNS, "_file", *LOG_COLUMNS]).select(*LOG_COLUMNS)

@@ -11,6 +11,7 @@ Greenwald-Khanna sketches whose size does not grow with the data.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -129,15 +130,22 @@ def _durations(log: DataFrame) -> DataFrame:
     return c.where(F.col("duration_ms").isNotNull())
 
 
+def _duration_percentiles(durations: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """Per model its ``calls`` and, for each name, the smallest duration with at least that share of calls up to it.
+
+    Equal durations are counted before the shuffle and the running count can spill, so a busy model needs little memory.
+    """
+    counts = durations.groupBy("model", "duration_ms").agg(F.count(F.lit(1)).alias("n"))
+    model = Window.partitionBy("model")
+    placed = counts.withColumn("_upto", F.sum("n").over(model.orderBy("duration_ms"))).withColumn("_all", F.sum("n").over(model))
+    found = [F.min(F.when(F.col("_upto") >= F.col("_all") * F.lit(Decimal(str(share))), F.col("duration_ms"))).alias(name)
+             for name, share in shares.items()]
+    return placed.groupBy("model").agg(F.sum("n").alias("calls"), *found)
+
+
 def latency_percentiles(log: DataFrame) -> DataFrame:
     """Exact nearest-rank percentiles: the smallest value with cumulative share >= p."""
-    d = _durations(log)
-    pct = [
-        F.expr(f"percentile_disc({p}) within group (order by duration_ms)").alias(name)
-        for p, name in zip(QUANTILES, ("p50_ms", "p95_ms", "p99_ms"))
-    ]
-    agg = d.groupBy("model").agg(F.count(F.lit(1)).alias("calls"), *pct)
-    return agg.select("model", "calls", *[F.col(c).cast("long").alias(c) for c in ("p50_ms", "p95_ms", "p99_ms")])
+    return _duration_percentiles(_durations(log), dict(zip(("p50_ms", "p95_ms", "p99_ms"), QUANTILES)))
 
 
 def approx_latency_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -299,9 +307,7 @@ def latency_outliers(log: DataFrame, p: float = 0.95) -> DataFrame:
     from auditlake.operators.sizing import broadcast_if_small
 
     d = _durations(log)
-    thresholds = d.groupBy("model").agg(
-        F.expr(f"percentile_disc({p}) within group (order by duration_ms)").cast("long").alias("threshold_ms")
-    )
+    thresholds = _duration_percentiles(d, {"threshold_ms": p}).drop("calls")
     slow = d.join(broadcast_if_small(thresholds), "model").where(F.col("duration_ms") > F.col("threshold_ms"))
     return slow.select("id", "start_time", "end_time", "model", "duration_ms", "threshold_ms")
 

@@ -14,7 +14,7 @@ import datetime as _dt
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditlake.operators import rows as row_ops
@@ -26,8 +26,8 @@ from auditlake.sources.schemas import (
 EQUALITY_FILTERS = ("model", "call_type", "session_id", "device_id", "source_ip", "finish_reason")
 
 def newest_first_order() -> list[Column]:
-    """Newest first: start time descending, then id descending (text order)."""
-    return [F.col("start_time").desc(), F.col("id").desc()]
+    """Newest first: start time, then id, then end time, each descending (text order)."""
+    return [F.col("start_time").desc(), F.col("id").desc(), F.col("end_time").desc()]
 
 _DATE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
 
@@ -172,7 +172,7 @@ def list_view(df: DataFrame) -> DataFrame:
 
 def newest_first(df: DataFrame, page_size: int | None = DEFAULT_PAGE_SIZE,
                  rank: str | None = "rank") -> DataFrame:
-    """Top-k by ``start_time`` desc, then ``id`` desc, k capped at 200.
+    """Top-k in newest-first order, k capped at 200.
 
     With ``rank``, numbers the page 1..k; that window sees at most k rows.
     """
@@ -271,12 +271,24 @@ def export_results(df: DataFrame, path: str | None = None, export_date: str | No
     out = as_text(df)
     if path:
         day = export_date or _dt.datetime.now(_dt.timezone.utc).date().isoformat()
-        (out.withColumn("export_date", F.lit(day)).write.mode("append")
-         .partitionBy("export_date").option("header", True)
-         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+        write_exports(out.withColumn("export_date", F.lit(day)), path)
     return out
 
 
+# Every cell is quoted and a quote is doubled, so white space, line breaks and backslashes survive.
+_CSV = {"header": True, "quoteAll": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_exports(df: DataFrame, path: str) -> None:
+    """Add text rows as CSV under ``path/export_date=.../``."""
+    df.write.mode("append").partitionBy("export_date").options(**_CSV).csv(path)
+
+
+def read_exports(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Stored results with their ``export_date``; ``schema`` names all columns, that one last."""
+    return spark.read.schema(schema).options(**_CSV, multiLine=True, emptyValue="", nullValue="\u0000").csv(path)
+
+
 def peek(df: DataFrame, columns, n: int = 5) -> DataFrame:
     """Any ``n`` rows, projected; no order is promised."""
     return df.select(*columns).limit(n)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from auditlake.operators import extract, feed, ingest, lifecycle, reports
 from auditlake.plans.workspace import Tables, work_dir
+from auditlake.sources import tables
 from auditlake.sources.schemas import LOG_COLUMNS
 
 FALLBACK_DATE = ingest.DEFAULT_FALLBACK_DATE
@@ -113,6 +114,13 @@ def ingest_feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_log(spark, root)
 
 
+def ingest_envelopes(spark: SparkSession, path: str) -> DataFrame:
+    """Ingest the JSON envelopes under ``path`` into a fresh log; returns the written log."""
+    root = work_dir(spark, "ingest-envelopes")
+    ingest.ingest_batch(tables.read_change_feed(spark, path), root, FALLBACK_DATE)
+    return ingest.read_log(spark, root)
+
+
 def ingest_feed_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feed one arrival day at a time, as a daily schedule would.
 

@@ -8,10 +8,13 @@ freshly ingested log may pass ``prune_partitions=True``.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.operators import enrich, ingest, lifecycle, reports, rows, saved_searches, search
+from auditlake.functions import dates, transcripts
+from auditlake.operators import enrich, ingest, lifecycle, reports, requests, rows, saved_searches, search
 from auditlake.operators.drift import extraction_drift
 from auditlake.plans.workspace import Tables, work_dir
 from auditlake.sources import tables
@@ -29,6 +32,7 @@ MARCH_CURSOR = ("2026-03-20 12:00:00.000000", "chatcmpl-")
 FEBRUARY = search.SearchRequest(start_date="2026-02-01", end_date="2026-03-01", page_size=200)
 LOOKUP_ID = "chatcmpl-00000120-0000-0000-4eb9-07e5dfc58158"
 RETENTION_AS_OF = "2026-04-15"
+LAST_WEEK = search.SearchRequest.last_week(_dt.date(2026, 4, 4))
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,6 +183,43 @@ def migrate_legacy_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_audit_log(spark, root)
 
 
+def search_last_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest calls of the last seven days in the unified log; reads only the folders of those days."""
+    log = unified_call_log(spark, data_dir)
+    # Rows without a valid day are filed under other days, so pruning must not decide about them.
+    return search.search(log.where(dates.date_prefix(F.col("start_time")).isNotNull()), LAST_WEEK, prune_partitions=True)
+
+
+def saved_search_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the result of every valid saved search and tell which results are past their retention."""
+    t = Tables(spark, data_dir)
+    stored = saved_searches.store_results(t.search_requests(), t.audit_log(), work_dir(spark, "results"))
+    return lifecycle.result_ages(stored, RETENTION_AS_OF)
+
+
+def message_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every part of every request message, whole, to search beyond the previews."""
+    texts = _log(spark, data_dir).select("id", "start_time", "raw_messages").distinct()
+    return texts.select("id", "start_time", F.inline(transcripts.message_parts("raw_messages")))
+
+
+def tool_call_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tool call the models asked for, with its full arguments."""
+    texts = _log(spark, data_dir).select("id", "start_time", "raw_response").distinct()
+    return texts.select("id", "start_time", F.inline(transcripts.tool_calls("raw_response")))
+
+
+def session_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client retry loops of the gateway's requests."""
+    return requests.session_replays(Tables(spark, data_dir).gateway_requests())
+
+
+def team_budget_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each team's monthly budget ran out, and what came after that."""
+    t = Tables(spark, data_dir)
+    return requests.team_budget_overruns(t.gateway_requests(), t.device_teams(), t.teams())
+
+
 def unified_call_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrated history and freshly ingested feed, side by side in one table."""
     t = Tables(spark, data_dir)
@@ -197,9 +238,13 @@ def retention_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rejects per day and error: how many, how many with an id, and how many models."""
     rejects = Tables(spark, data_dir).reject_log()
-    id_s = F.get_json_object("raw_record", "$.id.S")
-    model_s = F.get_json_object("raw_record", "$.model.S")
+    # A parser stops after the first value. Only a text that is one whole JSON value fits both in a list and in an object.
+    whole = (F.try_parse_json(F.concat(F.lit("["), "raw_record", F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"record":'), "raw_record", F.lit("}"))).isNotNull())
+    id_s = F.when(whole, F.get_json_object("raw_record", "$.id.S"))
+    model_s = F.when(whole, F.get_json_object("raw_record", "$.model.S"))
     return rejects.groupBy(*PARTITION_COLUMNS, "error").agg(
         F.count(F.lit(1)).alias("rejects"),
         F.count_if(F.coalesce(id_s != "", F.lit(False))).alias("with_id"),

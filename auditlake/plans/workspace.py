@@ -78,6 +78,9 @@ class Tables:
     def search_requests(self) -> DataFrame:
         return tables.read_search_requests(self.spark, self.path("search_requests"))
 
+    def gateway_requests(self) -> DataFrame:
+        return tables.read_gateway_requests(self.spark, self.path("gateway_requests"))
+
     def feed_glob(self) -> str:
         """The change feed as a stream source path.
 

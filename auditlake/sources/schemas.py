@@ -121,13 +121,26 @@ SEARCH_REQUESTS = T.StructType([
     T.StructField("page_size", T.IntegerType()),
 ])
 
+# Every request as a client sent it, retries included.
+GATEWAY_REQUESTS = T.StructType([
+    T.StructField("attempt_id", T.LongType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("session_id", T.StringType()),
+    T.StructField("device_id", T.StringType()),
+    T.StructField("model", T.StringType()),
+    T.StructField("messages", T.StringType()),
+    T.StructField("status_code", T.IntegerType()),
+    T.StructField("spend_micros", T.LongType()),
+])
+
 # Change feed as delivered by a stream trigger: one JSON envelope per batch,
-# each record carrying only the new image as a map of type-tagged values.
+# each record carrying its sequence number and new image.
 FEED_ENVELOPE = T.StructType([
     T.StructField("Records", T.ArrayType(T.StructType([
         T.StructField("eventName", T.StringType()),
         T.StructField("dynamodb", T.StructType([
-            T.StructField("NewImage", T.MapType(T.StringType(), TAGGED)),
+            T.StructField("SequenceNumber", T.StringType()),
+            T.StructField("NewImage", IMAGE),
         ])),
     ]))),
 ])

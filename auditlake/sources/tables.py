@@ -71,20 +71,23 @@ def read_search_requests(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, S.SEARCH_REQUESTS)
 
 
+def read_gateway_requests(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, path, S.GATEWAY_REQUESTS)
+
+
 def read_change_feed(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Change feed delivered as JSON envelopes ``{"Records": [...]}``, one per line.
 
-    Returns one row ``(event_name, image)`` per record; ``image`` is a map of
-    attribute name to type-tagged value. An envelope without ``Records`` gives
-    no rows; a record without ``NewImage`` gives an empty image.
+    Returns one row ``(seq, event_name, new_image)`` per record, as the ingest
+    reads them. An envelope without ``Records`` gives no rows; a record without
+    ``NewImage`` has a NULL image, which the ingest rejects.
     """
     reader = spark.readStream if streaming else spark.read
     raw = reader.schema(S.FEED_ENVELOPE).json(path)
-    record = F.explode(F.coalesce(F.col("Records"), F.array())).alias("r")
-    return raw.select(record).select(
+    return raw.select(F.explode("Records").alias("r")).select(
+        F.col("r.dynamodb.SequenceNumber").try_cast("long").alias("seq"),
         F.col("r.eventName").alias("event_name"),
-        F.coalesce(F.col("r.dynamodb.NewImage"), F.create_map().cast("map<string,struct<S:string,N:string>>"))
-        .alias("image"),
+        F.col("r.dynamodb.NewImage").alias("new_image"),
     )
 
 

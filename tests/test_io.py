@@ -31,8 +31,8 @@ def test_change_feed_envelopes(spark, scratch):
             f.write(json.dumps(e) + "\n")
     rows = tables.read_change_feed(spark, path).collect()
     assert [r.event_name for r in rows] == ["INSERT", "REMOVE"]
-    assert rows[0].image["id"]["S"] == "req-1" and rows[0].image["ttl"]["N"] == "1707380100"
-    assert rows[1].image == {}
+    assert rows[0].new_image.id.S == "req-1" and rows[0].new_image.ttl.N == "1707380100"
+    assert rows[1].new_image is None
 
 
 def test_json_log_round_trip_keeps_text_unescaped(spark, sf001, scratch):

@@ -13,7 +13,6 @@ from hypothesis import strategies as st
 
 from auditlake.operators import extract, lifecycle, rows, search
 from auditlake.plans.workspace import Tables
-from tests import rules
 
 SETTINGS = settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -52,21 +51,30 @@ METADATA = st.one_of(
 )
 
 
-def _repr_or_garbage(value, cut: int) -> str:
-    text = repr(value)
-    # Every fourth text is cut short, as a truncated write would leave it.
-    return text[: max(1, len(text) // 2)] if cut % 4 == 0 else text
+def user_texts(messages) -> set[str]:
+    """Every text that a user message of the conversation holds, cut as a preview is."""
+    said = {""}
+    for m in messages if isinstance(messages, list) else []:
+        if isinstance(m, dict) and m.get("role") == "user":
+            content = m.get("content")
+            blocks = content if isinstance(content, list) else [{"text": content}]
+            said |= {b["text"][:500] for b in blocks if isinstance(b, dict) and isinstance(b.get("text"), str)}
+    return said
 
 
 @SETTINGS
 @given(st.lists(st.tuples(MESSAGES, METADATA, st.integers(0, 3)), min_size=20, max_size=40))
 def test_generated_literals_decode_as_python_reads_them(spark, batch):
-    texts = [(_repr_or_garbage(m, cut), _repr_or_garbage(d, cut + 1)) for m, d, cut in batch]
-    df = spark.createDataFrame(texts, "messages string, metadata string")
-    got = extract.extract_call_literals(df).collect()
-    for r in got:
-        want = {**rules.message_fields(r.messages), **rules.client_fields(r.metadata)}
-        assert {k: r[k] for k in want} == want, (r.messages, r.metadata)
+    # Every fourth conversation is cut short, as a truncated write would leave it.
+    texts = [(i, repr(m)[:-1] if cut == 0 else repr(m), repr(d)) for i, (m, d, cut) in enumerate(batch)]
+    df = spark.createDataFrame(texts, "n int, messages string, metadata string")
+    for r in extract.extract_call_literals(df).collect():
+        messages, metadata, cut = batch[r.n]
+        assert r.message_count == (len(messages) if isinstance(messages, list) and cut else 0)
+        assert r.user_message_preview in (user_texts(messages) if cut else {""})
+        headers = metadata.get("headers") if isinstance(metadata, dict) else None
+        address = headers.get("x-forwarded-for") if isinstance(headers, dict) else None
+        assert r.source_ip == (address.split(",")[0].strip() if isinstance(address, str) else "")
 
 
 @SETTINGS

@@ -10,10 +10,10 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from auditlake.operators import reports
+from auditlake.functions import literals
+from auditlake.operators import extract, reports
 from auditlake.plans import feed_jobs, log_jobs
 from auditlake.plans.workspace import Tables
-from tests import rules
 from tests.helpers import assert_same, spark_rows
 
 
@@ -72,6 +72,9 @@ def test_saved_searches(spark, request, folder):
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_extraction_drift(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
+    responses = Tables(spark, data_dir).audit_log().select("raw_response").distinct()
+    read = extract.extract_tool_calls(extract.extract_response(responses, "raw_response"), "raw_response").collect()
+    response_fields = {r.raw_response: {k: v for k, v in r.asDict().items() if k != "raw_response"} for r in read}
     expected = Counter()
     seen = set()
     for r in _log(data_dir):
@@ -79,8 +82,9 @@ def test_extraction_drift(spark, request, folder):
         if key in seen:
             continue
         seen.add(key)
-        derived = {**rules.message_fields(r["raw_messages"]), **rules.response_fields(r["raw_response"]),
-                   **rules.client_fields(r["raw_metadata"])}
+        derived = {**dict(zip(("message_count", "user_message_preview"), literals.messages_fields(r["raw_messages"]))),
+                   **response_fields[r["raw_response"]],
+                   **dict(zip(("device_id", "session_id", "source_ip"), literals.client_fields(r["raw_metadata"])))}
         for field, value in derived.items():
             stored = r[field]
             if stored is None or stored != value:
@@ -261,7 +265,7 @@ def test_team_spend_by_month(spark, request, folder):
         except ValueError:
             continue
         metadata = ((r["new_image"] or {}).get("metadata") or {}).get("S") or ""
-        device = rules.client_fields(metadata)["device_id"]
+        device = literals.client_fields(metadata)[0]
         ts = None
         if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?", start):
             try:
