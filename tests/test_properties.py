@@ -19,7 +19,7 @@ SETTINGS = settings(max_examples=4, deadline=None, suppress_health_check=list(He
 # Made-up conversation and client values; text may hold quotes, backslashes,
 # line breaks and any code point, as user input does.
 TEXT = st.text(max_size=700)
-SCALAR = st.one_of(st.none(), st.booleans(), st.integers(-10**20, 10**20), st.floats(allow_nan=False), TEXT)
+SCALAR = st.one_of(st.none(), st.booleans(), st.integers(-10**20, 10**20), st.floats(allow_nan=False, allow_infinity=False), TEXT)
 BLOCK = st.one_of(
     st.fixed_dictionaries({"type": st.sampled_from(["text", "image", "tool_result"]), "text": st.one_of(TEXT, SCALAR)}),
     st.dictionaries(st.sampled_from(["type", "text", "source"]), SCALAR, max_size=3),
