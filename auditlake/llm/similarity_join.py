@@ -33,7 +33,7 @@ BUCKET_BITS = 20
 BUCKETS = 1 << BUCKET_BITS  # hash buckets of the shingle frequency estimate, whatever the size of the corpus
 LEAST_SHARED, MOST_SHARED = 12, 16  # shared prefix members that a document may ask for; fewer if it has fewer
 HUB_ROUNDS = 2
-NEAR, FAR = 0.4, 0.3  # distances to a hub; the gap exceeds 1 - threshold for thresholds of 0.9 and more
+FAR = 30  # percent of the union in which a document may differ from a hub and still be close to it
 
 
 def shingle_sets(column: pa.Array, k: int) -> Iterator[np.ndarray]:
@@ -110,7 +110,12 @@ def _prefixes(k: int, percent: int, bucket_ranks):
     return run
 
 
-def _compare(k: int):
+def near(percent: int) -> int:
+    """The difference from a hub, in percent of the union, within which all partners of documents close to it lie."""
+    return min(FAR + 100 - percent, 100)
+
+
+def _compare(k: int, percent: int):
     """Sizes of both sets, of their common part, and for near pairs the shingles found in only one of them."""
     def run(batches):
         for batch in batches:
@@ -120,14 +125,14 @@ def _compare(k: int):
                 apart = np.setxor1d(a, b, assume_unique=True)
                 union = (len(a) + len(b) + len(apart)) // 2
                 sizes.append((len(a), len(b), union - len(apart), union))
-                deltas.append(apart.view(np.int64) if len(apart) <= NEAR * union else None)
+                deltas.append(apart.view(np.int64) if 100 * len(apart) <= near(percent) * union else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), *(pa.array([x[j] for x in sizes], pa.int64()) for j in range(4)),
                  pa.array(deltas, pa.list_(pa.int64()))], names=["a", "b", "n_a", "n_b", "common", "union", "delta"])
     return run
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, k: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` with what ``_compare`` finds.
 
     They are saved first: with their size known, Spark sends few pairs to the
@@ -137,7 +142,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, k: int) -> DataFrame:
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")).join(pairs, "a")
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")).join(pairs.select("b").distinct(), "b", "left_semi")
     both = left.join(right, "b").select("a", "b", "text_a", "text_b")
-    return saved(both.mapInArrow(_compare(k), "a long, b long, n_a long, n_b long, common long, `union` long, delta array<long>"),
+    return saved(both.mapInArrow(_compare(k, percent), "a long, b long, n_a long, n_b long, common long, `union` long, delta array<long>"),
                  "compared")
 
 
@@ -159,7 +164,7 @@ def _rarest(rows: DataFrame, percent: int) -> DataFrame:
                  .where("place > skipped").select("token", "id", "n", "shared", "skipped"), "rare-shingles")
 
 
-def _links_around_hubs(near: DataFrame, percent: int) -> list[DataFrame]:
+def _links_around_hubs(around: DataFrame, percent: int) -> list[DataFrame]:
     """Edges ``(a, b)`` that connect all linked documents among those near the same hub.
 
     Each document is described by its differences to the group's consensus: the
@@ -170,11 +175,11 @@ def _links_around_hubs(near: DataFrame, percent: int) -> list[DataFrame]:
     of the least excess. The others are found by the differences they share, and
     those of the consensus are no longer among them.
     """
-    differences = near.select("b", F.explode("delta").alias("token")).groupBy("b", "token").agg(F.count("*").alias("having"))
-    usual = (differences.join(near.groupBy("b").agg(F.count("*").alias("members")), "b").where("2 * having > members")
+    differences = around.select("b", F.explode("delta").alias("token")).groupBy("b", "token").agg(F.count("*").alias("having"))
+    usual = (differences.join(around.groupBy("b").agg(F.count("*").alias("members")), "b").where("2 * having > members")
              .groupBy("b").agg(F.collect_list("token").alias("usual")))
     own = F.coalesce("usual", F.array().cast("array<long>"))
-    centred = saved(near.join(usual, "b", "left").select(
+    centred = saved(around.join(usual, "b", "left").select(
         "a", "b", F.col("n_a").alias("n"), F.concat(F.array_except("delta", own), F.array_except(own, "delta")).alias("delta"),
         F.expr(f"100 * common >= {percent} * `union`").alias("linked"),
     ).withColumn("excess", (100 + percent) * F.size("delta") - (100 - percent) * F.col("n")), "differences")
@@ -214,12 +219,12 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3,
 
     Documents link when ``100 * common >= percent * union`` over their sets of
     ``words``-word shingles, words being runs without white space, ASCII letters
-    in lower case. ``percent`` is 90 or more. Null, empty and blank texts have no shingles and stay alone;
+    in lower case. ``percent`` is 1 to 100. Null, empty and blank texts have no shingles and stay alone;
     a text of fewer words is one shingle. Rows that share an id count as one
     document. Rows with a null id link with nothing and have a null component.
     """
-    if percent < 90:
-        raise ValueError("percent must be 90 or more; the hub distances rely on it")
+    if not 1 <= percent <= 100:
+        raise ValueError("percent must be from 1 to 100")
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     profiles = saved(texts.mapInArrow(_profiles(words), "id long, n long, mark long, loads binary"), "profiles")
@@ -234,22 +239,22 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3,
     members = saved(prefix.join(common, "token").distinct(), "members")
     needed = saved(rows_with(texts, members.select("id").distinct(), "id"), "candidate-texts")
 
-    compared = _verified(members.limit(0).select(F.col("id").alias("a"), F.col("id").alias("b")), needed, words)
+    compared = _verified(members.limit(0).select(F.col("id").alias("a"), F.col("id").alias("b")), needed, words, percent)
     far = members
     for _ in range(HUB_ROUNDS):
         hubs = far.groupBy("token").agg(F.min(F.struct("id", "n", "shared")).alias("hub")).select(
             "token", F.col("hub.id").alias("b"), F.col("hub.n").alias("n_b"), F.col("hub.shared").alias("shared_b"))
         met = saved(far.join(hubs, "token"), "met")
-        pairs = met.where(f"id != b and least(n, n_b) >= {1 - NEAR} * greatest(n, n_b)")
+        pairs = met.where(f"id != b and 100 * least(n, n_b) >= {100 - near(percent)} * greatest(n, n_b)")
         likely = (pairs.groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("met"), F.min(F.least("shared", "shared_b")).alias("asked"))
                   .where("met >= asked").join(compared, ["a", "b"], "left_anti"))
-        compared = compared.union(_verified(likely, needed, words))
-        close = compared.where(f"`union` - common <= {FAR} * `union`").select(F.col("a").alias("id"), "b")
+        compared = compared.union(_verified(likely, needed, words, percent))
+        close = compared.where(f"100 * (`union` - common) <= {FAR} * `union`").select(F.col("a").alias("id"), "b")
         # Where a document is close to the hub, all others are compared with it too; elsewhere nothing is decided yet.
         settled = saved(met.join(close, ["id", "b"], "left_semi").select("token").distinct(), "settled")
         others = pairs.join(settled, "token", "left_semi").select(F.col("id").alias("a"), "b").distinct().join(compared, ["a", "b"], "left_anti")
-        compared = compared.union(_verified(others, needed, words))
-        close = compared.where(f"`union` - common <= {FAR} * `union`").select(F.col("a").alias("id"), "b")
+        compared = compared.union(_verified(others, needed, words, percent))
+        close = compared.where(f"100 * (`union` - common) <= {FAR} * `union`").select(F.col("a").alias("id"), "b")
         far = saved(met.join(settled, "token", "left_anti").select(members.columns).union(
             met.join(settled, "token", "left_semi").where("id != b").join(close, ["id", "b"], "left_anti").select(members.columns)), "far")
 
@@ -261,7 +266,7 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3,
     rest = (rare.join(partner, "token").where(f"id < b and 100 * least(n, n_b) >= {percent} * greatest(n, n_b)")
             .groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("met"), F.first(F.expr("least(shared, shared_b) - greatest(skipped, skipped_b)")).alias("asked"))
             .where("met >= asked"))
-    links.append(_verified(rest, needed, words).where(f"100 * common >= {percent} * `union`").select("a", "b"))
+    links.append(_verified(rest, needed, words, percent).where(f"100 * common >= {percent} * `union`").select("a", "b"))
 
     edges = links[0]
     for more in links[1:]:
@@ -279,7 +284,7 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_documents(read_table(spark, data_dir, "documents"))
 
 
-def without_near_copies(docs: DataFrame) -> DataFrame:
+def without_near_copies(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with the smallest id. Rows with a null id stay."""
-    copies = saved(similar_documents(docs).where("component_id != doc_id").select("doc_id").distinct(), "near-copies")
+    copies = saved(similar_documents(docs, percent, words).where("component_id != doc_id").select("doc_id").distinct(), "near-copies")
     return rows_without(docs, copies, "doc_id")

@@ -5,17 +5,19 @@ from __future__ import annotations
 import random
 import re
 
-from auditlake.llm.similarity_join import similar_documents
+import pytest
 
+from auditlake.llm.similarity_join import similar_documents, without_near_copies
 
-def shingles(text):
+
+def shingles(text, k=3):
     lower = "".join(c.lower() if c < "\x80" else c for c in text or "")
     w = re.findall(r"[^\x20\x09-\x0D]+", lower)
-    return {tuple(w[i:i + 3]) for i in range(max(len(w) - 2, 1))} if w else set()
+    return {tuple(w[i:i + k]) for i in range(max(len(w) - k + 1, 1))} if w else set()
 
 
-def brute_force(rows):
-    sets, parent = {i: shingles(t) for i, t in rows}, {i: i for i, _ in rows}
+def brute_force(rows, percent=90, words=3):
+    sets, parent = {i: shingles(t, words) for i, t in rows}, {i: i for i, _ in rows}
 
     def find(x):
         while parent[x] != x:
@@ -24,7 +26,7 @@ def brute_force(rows):
 
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 x, y = sorted((find(a), find(b)))
                 parent[y] = x
     return {i: (len(sets[i]), find(i)) for i in sets}
@@ -58,6 +60,23 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert len(got) == len(rows)
 
 
+@pytest.mark.parametrize(("percent", "words"), [(80, 5), (60, 2)])
+def test_lower_thresholds(spark, percent, words):
+    rows = made_up_rows(seed=percent)
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), percent, words).collect()
+    want = brute_force(rows, percent, words)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want != brute_force(rows, 90, words)
+
+
+def test_copies_with_a_few_changed_words_are_dropped(spark):
+    """Made-up texts: of 100 words, one in the middle and one near the end differ."""
+    text = [f"w{i}" for i in range(100)]
+    copy = [*text[:50], "other", *text[51:90], "words", *text[91:]]
+    docs = spark.createDataFrame([(4, " ".join(copy)), (2, " ".join(text)), (3, "something else")], "doc_id long, text string")
+    assert len({r.component_id for r in similar_documents(docs).collect()}) == 3
+    assert {r.doc_id for r in without_near_copies(docs).collect()} == {2, 3}
+
+
 def test_empty_table_null_ids_and_clashing_columns(spark):
     schema = "doc_id long, text string, id long, token string, n int"
     assert similar_documents(spark.createDataFrame([], schema)).collect() == []
