@@ -54,15 +54,31 @@ def normalised(sentence: str) -> str:
     return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
+#: Parts that a sentence may be in, by line breaks and by stops within it.
+MOST_PARTS = 10
+
+
 def _known_sentences(text: Column) -> Column:
-    """The known sentences of a text in order, as ``(at, id)``. A sentence ends at a stop before white space or at a line break, unless a line in lower case goes on."""
+    """The known sentences of a text in order, as ``(at, id)``. A sentence ends at a stop before white space or at a line break, unless a line in lower case goes on.
+
+    A known sentence may also be spread over parts that follow each other, as after a colon, before a line that begins
+    with a capital or in the lines of a source comment. It has the number of its first part.
+    """
     names = {normalised(v): k for k, v in SENTENCES.items()}
     table = F.create_map(*(F.lit(x) for pair in names.items() for x in pair))
     joined = F.regexp_replace(text, r"(?<![.:;!?\s])[ \t]*\r?\n[ \t]*(?=[a-z(])", " ")  # a sentence wrapped over lines
     plain = lambda s: F.btrim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))
     whole = F.split(joined, r"(?<=[.:;!?])\s+|[\r\n]+")
-    found = F.transform(F.transform(whole, plain), lambda s, i: F.struct(i.alias("at"), F.when(s.isin(list(names)), table[s]).alias("id")))
-    return F.filter(found, lambda x: x["id"].isNotNull())
+    begins = sorted({" ".join(name.split()[:n]) for name in names for n in (1, 2)})
+
+    def known(parts: Column) -> Column:
+        def at(s: Column, i: Column) -> Column:
+            spans = [s, *(F.array_join(F.slice(parts, i + 1, n), " ") for n in range(2, MOST_PARTS + 1))]
+            name = F.when(F.substring_index(s, " ", 2).isin(begins), F.coalesce(*(F.when(x.isin(list(names)), x) for x in spans)))
+            return F.struct(i.alias("at"), bound(name, lambda x: F.when(x.isNotNull(), table[x])).alias("id"))
+        return F.filter(F.transform(parts, at), lambda x: x["id"].isNotNull())
+
+    return bound(F.transform(whole, plain), known)
 
 
 def licences(docs: DataFrame) -> DataFrame:

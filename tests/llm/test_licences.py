@@ -27,3 +27,20 @@ def test_rules(spark):
     assert {r.doc_id: r.licences for r in got} == {i: want for i, (_, want) in texts.items()}
     assert [r.first_sentence for r in got if r.doc_id in (0, 3)] == [None, 1]
     assert licences(docs.limit(0)).collect() == []
+
+
+GPL3 = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+"""
+
+
+def test_the_gpl_notice_in_its_usual_lines(spark):
+    got = licences(spark.createDataFrame([(1, GPL3)], "doc_id long, text string")).first()
+    assert (got.licences, got.sentences, got.first_sentence) == (["GPL-3.0-or-later"], ["gpl-free", "gpl-warranty"], 0)
