@@ -27,6 +27,26 @@ SENTENCES = {
     "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
                 "the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "gpl-warranty": "See the GNU General Public License for more details",
+    "gpl2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+                 "the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    "gpl2-only": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 "
+                 "as published by the Free Software Foundation",
+    "lgpl21-free": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+                 "the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "lgpl3-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+                 "the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "lgpl3-library": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+                 "the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "agpl3-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by "
+                 "the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+                 "the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that "
+                     "the above copyright notice and this permission notice appear in all copies",
+    "cc0-notice": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software "
+                  "to the public domain worldwide",
+    "unlicense": "This is free and unencumbered software released into the public domain",
     "cc-by": "Licensed under CC BY 4.0",
     "cc-by-nc": "Licensed under CC BY-NC 4.0",
     "cc-by-sa": "Licensed under CC BY-SA 4.0",
@@ -41,12 +61,15 @@ RULES = [
     ("Apache-2.0", ["apache-notice"]), ("Apache-2.0", ["apache-notice-full", "apache-comply"]),
     ("MIT", ["mit-notice"]), ("MIT", ["mit-notice-licensed"]), ("MIT", ["mit-include"]),
     ("GPL-3.0-only", ["gpl3-notice"]), ("GPL-3.0-or-later", ["gpl-free", "gpl-warranty"]),
+    ("GPL-2.0-or-later", ["gpl2-free"]), ("GPL-2.0-only", ["gpl2-only"]), ("LGPL-2.1-or-later", ["lgpl21-free"]),
+    ("LGPL-3.0-or-later", ["lgpl3-free"]), ("LGPL-3.0-or-later", ["lgpl3-library"]), ("AGPL-3.0-or-later", ["agpl3-free"]),
+    ("MPL-2.0", ["mpl2-notice"]), ("ISC", ["isc-grant"]), ("ISC", ["isc-grant-and"]), ("CC0-1.0", ["cc0-notice"]), ("Unlicense", ["unlicense"]),
     ("CC-BY-4.0", ["cc-by"]), ("CC-BY-NC-4.0", ["cc-by-nc"]), ("CC-BY-SA-4.0", ["cc-by-sa"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source"]), ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-endorse"]),
 ]
 
 #: Every known sentence has one of these; other texts are not cut into sentences.
-CUE = r"(?i)licen|copyright|redistribut|permi"
+CUE = r"(?i)licen|copyright|redistribut|permi|unencumbered"
 
 
 def normalised(sentence: str) -> str:

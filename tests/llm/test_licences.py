@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import textwrap
 
 from auditlake.llm.licences import CUE, RULES, SENTENCES, licences, normalised
 
@@ -44,3 +45,14 @@ GNU General Public License for more details.
 def test_the_gpl_notice_in_its_usual_lines(spark):
     got = licences(spark.createDataFrame([(1, GPL3)], "doc_id long, text string")).first()
     assert (got.licences, got.sentences, got.first_sentence) == (["GPL-3.0-or-later"], ["gpl-free", "gpl-warranty"], 0)
+
+
+def test_every_rule_in_wrapped_lines_and_source_comments(spark):
+    rows, want = [], {}
+    for n, (name, rule) in enumerate(RULES):
+        lines = [line for x in rule for line in textwrap.wrap(SENTENCES[x] + ".", 70)]
+        for k, lead in enumerate(("", "# ", " * ", "// ")):
+            rows.append((10 * n + k, "\n".join(lead + line for line in ["Some file.", *lines])))
+            want[10 * n + k] = [name]
+    got = licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.licences for r in got} == want
