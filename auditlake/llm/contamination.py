@@ -97,9 +97,11 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the contaminated documents. Rows with a null id stay."""
-    found = saved(contamination(docs, items).where("contaminated and doc_id is not null").select("doc_id").distinct(), "contaminated")
-    return rows_without(docs, found, "doc_id")
+    """``docs`` without the contaminated rows. Each row is judged by its own text, whatever its id."""
+    rows = docs.withColumn("row_id", F.xxhash64("doc_id", "text"))
+    judged = contamination(rows.select(F.col("row_id").alias("doc_id"), "text"), items)
+    found = saved(judged.where("contaminated").select(F.col("doc_id").alias("row_id")).distinct(), "contaminated")
+    return rows_without(rows, found, "row_id").select(docs.columns)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

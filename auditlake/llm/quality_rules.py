@@ -138,9 +138,11 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the quality rules reject. Rows with a null id stay."""
-    rejected = saved(quality_verdicts(docs).where("not kept and doc_id is not null").select("doc_id").distinct(), "rejected")
-    return rows_without(docs, rejected, "doc_id")
+    """``docs`` without the rows that the quality rules reject. Each row is judged by its own text, whatever its id."""
+    rows = docs.withColumn("row_id", F.xxhash64("doc_id", "text", _group("source")))
+    judged = quality_verdicts(rows.select(F.col("row_id").alias("doc_id"), "text", "lang", "source"))
+    rejected = saved(judged.where("not kept").select(F.col("doc_id").alias("row_id")).distinct(), "rejected")
+    return rows_without(rows, rejected, "row_id").select(docs.columns)
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

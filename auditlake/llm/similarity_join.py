@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from auditlake.llm.common import read_table, rows_with, rows_without, saved, summed
+from auditlake.llm.common import read_table, rows_with, rows_without, saved, summed, with_row_ids
 from auditlake.llm.components import connected_components
 from auditlake.llm.words import gram_hashes, mix, word_hashes
 
@@ -285,6 +285,10 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
-    """``docs`` with one document of each group of near copies: the one with the smallest id. Rows with a null id stay."""
-    copies = saved(similar_documents(docs, percent, words).where("component_id != doc_id").select("doc_id").distinct(), "near-copies")
-    return rows_without(docs, copies, "doc_id")
+    """``docs`` with one row of each group of near copies: the one with the smallest id. Of equal rows, one stays."""
+    rows = with_row_ids(docs)
+    copies = saved(similar_documents(rows, percent, words, "row_id").where("component_id != row_id").select("row_id").distinct(), "near-copies")
+    kept = rows_without(rows, copies, "row_id")
+    repeated = saved(kept.groupBy("row_id").count().where("count > 1").select("row_id"), "repeated-rows")
+    once = rows_with(kept, repeated, "row_id").dropDuplicates(["row_id"])
+    return rows_without(kept, repeated, "row_id").unionByName(once).select(docs.columns)
