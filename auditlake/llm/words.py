@@ -27,7 +27,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, ``n`` of each or more."""
     if _powers.get("n", 0) < n:
         size = max(n, _STEP + 1)
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
@@ -39,10 +40,10 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string column and the offset of each text in them (one more than texts)."""
+    """The bytes of a string or binary column and the offset of each text in them (one more than texts)."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
+    column = column.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = column.buffers()
     at = np.frombuffer(offsets, dtype=np.int64)[column.offset:column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
     raw = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
@@ -71,7 +72,7 @@ def word_hashes(column: pa.Array, in_word: np.ndarray = SPACED) -> tuple[np.ndar
         first[at[(at >= low) & (at <= high)] - low] = True
         begins = np.flatnonzero(word & (first[:-1] | ~np.concatenate(([False], word[:-1]))))
         ends = np.flatnonzero(word & (first[1:] | ~np.concatenate((word[1:], [False])))) + 1
-        up, down = _power_table(len(piece))
+        up, down = power_table(len(piece))
         sums = np.zeros(len(piece) + 1, dtype=np.uint64)
         np.cumsum(_LOWER[piece] * up[:len(piece)], out=sums[1:])
         hashes.append(mix((sums[ends] - sums[begins]) * down[begins]))
