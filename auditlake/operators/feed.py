@@ -71,6 +71,12 @@ def with_image(df: DataFrame) -> DataFrame:
     return keep_upserts(df).where(F.col("new_image").isNotNull())
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """Gives each record without a sequence number a negative one of its own, so that it never counts as a copy."""
+    own = (-1 - F.monotonically_increasing_id()).cast(df.schema["seq"].dataType)
+    return df.withColumn("seq", F.coalesce("seq", own))
+
+
 def one_per_seq(df: DataFrame, *same_for_copies: str) -> DataFrame:
     """One row per distinct ``seq``: copies of a re-delivered record are identical.
 

@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from auditlake.functions import dates
 from auditlake.operators import extract, feed
 from auditlake.operators.sizing import ROWS_PER_FILE, file_of_day
 from auditlake.sources import tables
@@ -52,7 +53,7 @@ def log_rows(changes: DataFrame, fallback_date: str = DEFAULT_FALLBACK_DATE,
     """Valid upsert records as log rows (26 columns plus ``keep``), once per ``seq``."""
     n = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     valid, _ = feed.split_valid(feed.keep_upserts(changes))
-    dated = feed.with_partition_columns(valid, feed.attribute_text("startTime"), fallback_date)
+    dated = feed.with_partition_columns(feed.numbered(valid), feed.attribute_text("startTime"), fallback_date)
     filed = dated.withColumn("_file", file_of_day(dated, PARTITION_COLUMNS, F.xxhash64("seq"), rows_per_file))
     spread = filed.repartition(n, *PARTITION_COLUMNS, "_file")
     once = feed.one_per_seq(spread, *PARTITION_COLUMNS, "_file")
@@ -72,7 +73,7 @@ def reject_rows(changes: DataFrame, fallback_date: str = DEFAULT_FALLBACK_DATE)
         F.col("new_image").isNotNull().alias("_has_image"),
     ).select("seq", "event_name", F.when(F.col("_has_image"), F.col("_img")).alias("new_image"))
     _, invalid = feed.split_valid(feed.keep_upserts(narrow))
-    return feed.one_per_seq(feed.to_rejects(invalid, fallback_date))
+    return feed.one_per_seq(feed.to_rejects(feed.numbered(invalid), fallback_date))
 
 
 def ingest_batch(changes: DataFrame, root: str, fallback_date: str = DEFAULT_FALLBACK_DATE,
@@ -159,10 +160,10 @@ def partitions_touched_by_arrival(changes: DataFrame,
     return once.groupBy("arrival_date", *PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("records"))
 
 
-# Incremental ingest by arrival day -----------------------------------------
+# Incremental ingest --------------------------------------------------------
 
-# Seqs already written, by the day they arrived on and the run that wrote them.
-LEDGER_SCHEMA = "seq long, arrival_date string, run string"
+# Seqs already written, as text, by a day that all copies of a record share and the run that wrote them.
+LEDGER_SCHEMA = "seq string, day string, run string"
 
 
 def ledger_dir(root: str) -> str:
@@ -173,6 +174,13 @@ def _arrival_date() -> Column:
     return F.coalesce(F.date_format(F.to_date("approx_arrival"), "yyyy-MM-dd"), F.lit("unknown"))
 
 
+def _shared_day(changes: DataFrame) -> Column:
+    """The day a record arrived on or, where the feed doesn't tell that, the day its call started on."""
+    if "approx_arrival" in changes.columns:
+        return _arrival_date()
+    return F.coalesce(dates.day_text(feed.attribute_text("startTime")), F.lit("unknown"))
+
+
 def read_ledger(spark, root: str) -> DataFrame:
     """The seqs that committed runs have written; empty when there are none."""
     if not _exists(spark, ledger_dir(root)):
@@ -189,18 +197,19 @@ def ingest_new(changes: DataFrame, root: str, run: str, fallback_date: str = DEF
                fmt: str = "parquet", commit: bool = True) -> IngestStats:
     """Ingest the records of ``changes`` that no other run has written, in any order of arrival.
 
-    Copies of a record share their arrival time, so only the ledger's entries of
-    the days in ``changes`` are read. A run that is repeated replaces its own rows
+    Copies of a record share their day, so only the ledger's entries of
+    the days in ``changes`` are read. A record without a ``seq`` is never a copy. A run that is repeated replaces its own rows
     and entry. Writing the entry comes last and marks the run as done.
     """
-    days = [r.d for r in changes.select(_arrival_date().alias("d")).distinct().collect()]
-    done = read_ledger(changes.sparkSession, root).where(F.col("arrival_date").isin(days) & (F.col("run") != run)).select("seq")
-    fresh = changes.join(done, "seq", "left_anti")
+    day = _shared_day(changes)
+    days = [r.d for r in changes.select(day.alias("d")).distinct().collect()]
+    done = read_ledger(changes.sparkSession, root).where(F.col("day").isin(days) & (F.col("run") != run)).select(F.col("seq").alias("_written"))
+    fresh = changes.join(done, F.col("seq").cast("string") == F.col("_written"), "left_anti")
     stats = ingest_batch(fresh, root, fallback_date, run=run, fmt=fmt)
     if commit:
-        entry = feed.keep_upserts(fresh).select("seq", _arrival_date().alias("arrival_date"), F.lit(run).alias("run")).distinct()
-        (entry.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("arrival_date", "run").parquet(ledger_dir(root)))
+        entry = feed.keep_upserts(fresh).where("seq is not null").select(F.col("seq").cast("string").alias("seq"), day.alias("day"), F.lit(run).alias("run"))
+        (entry.distinct().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "run").parquet(ledger_dir(root)))
     return stats
 
 
@@ -215,5 +224,5 @@ def ingest_arrival_day(changes: DataFrame, root: str, day: str,
     start = F.lit(day).cast("timestamp_ntz")
     arrived = changes.where((F.col("approx_arrival") >= start)
                             & (F.col("approx_arrival") < start + F.expr("INTERVAL 1 DAY")))
-    earlier = read_ledger(changes.sparkSession, root).where(F.col("arrival_date") == day).select("run").distinct().count()
+    earlier = read_ledger(changes.sparkSession, root).where(F.col("day") == day).select("run").distinct().count()
     return ingest_new(arrived, root, f"arrival-{day}-{earlier}", fallback_date, fmt, commit)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from auditlake.operators import ingest
 from auditlake.plans.workspace import Tables, work_dir
+from auditlake.sources import tables
 from auditlake.streaming import jobs
 
 
@@ -26,6 +27,14 @@ def ingest_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_log(spark, root)
 
 
+def ingest_trigger_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the delivered JSON envelopes into a fresh log; returns the log once all are consumed."""
+    root = work_dir(spark, "ingest-triggers")
+    envelopes = tables.read_trigger_events(spark, Tables(spark, data_dir).stream_source("trigger_events"), streaming=True)
+    jobs.run_to_end(jobs.ingest_changes(tables.envelope_records(envelopes, "body"), root, os.path.join(root, "_checkpoint")))
+    return ingest.read_log(spark, root)
+
+
 def stream_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running log rows per day partition, as maintained by the stream."""
     root = work_dir(spark, "partition-counts")

@@ -82,12 +82,16 @@ class Tables:
         return tables.read_gateway_requests(self.spark, self.path("gateway_requests"))
 
     def feed_glob(self) -> str:
-        """The change feed as a stream source path.
+        """The change feed as a stream source path."""
+        return self.stream_source("change_records")
+
+    def stream_source(self, name: str) -> str:
+        """A table as a stream source path.
 
         A folder of files is used as it is; a single file is matched by a
         glob that names only it, since a file source watches folders.
         """
-        path = self.path("change_records")
+        path = self.path(name)
         if os.path.isdir(path):
             return path
         return path[:-1] + "[" + path[-1] + "]"

@@ -133,9 +133,20 @@ GATEWAY_REQUESTS = T.StructType([
     T.StructField("spend_micros", T.LongType()),
 ])
 
+# Deliveries of the stream trigger, each with the JSON text of an envelope.
+TRIGGER_EVENTS = T.StructType([
+    T.StructField("envelope_id", T.LongType()),
+    T.StructField("delivered_at", T.TimestampNTZType()),
+    T.StructField("body", T.StringType()),
+])
+
+# Filled by the JSON reader with a text that doesn't parse.
+CORRUPT_COLUMN = "_corrupt_record"
+
 # Change feed as delivered by a stream trigger: one JSON envelope per batch,
 # each record carrying its sequence number and new image.
 FEED_ENVELOPE = T.StructType([
+    T.StructField(CORRUPT_COLUMN, T.StringType()),
     T.StructField("Records", T.ArrayType(T.StructType([
         T.StructField("eventName", T.StringType()),
         T.StructField("dynamodb", T.StructType([

@@ -75,22 +75,39 @@ def read_gateway_requests(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, S.GATEWAY_REQUESTS)
 
 
-def read_change_feed(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Change feed delivered as JSON envelopes ``{"Records": [...]}``, one per line.
+def envelope_records(envelopes: DataFrame, body: str) -> DataFrame:
+    """The change records in the JSON envelopes ``{"Records": [...]}`` of a text column.
 
     Returns one row ``(seq, event_name, new_image)`` per record, as the ingest
-    reads them. An envelope without ``Records`` gives no rows; a record without
-    ``NewImage`` has a NULL image, which the ingest rejects.
+    reads them. ``seq`` is the sequence number as text, of any length, and NULL
+    for a record without one. A body that is no JSON object or has no list of
+    records gives no rows; a record without ``NewImage`` has a NULL image, which
+    the ingest rejects.
     """
-    reader = spark.readStream if streaming else spark.read
-    raw = reader.schema(S.FEED_ENVELOPE).json(path)
-    return raw.select(F.explode("Records").alias("r")).select(
-        F.col("r.dynamodb.SequenceNumber").try_cast("long").alias("seq"),
+    parsed = F.from_json(body, S.FEED_ENVELOPE)
+    whole = F.transform(F.array(parsed), lambda e: F.when(e[S.CORRUPT_COLUMN].isNull(), e["Records"]))[0]
+    records = envelopes.where(F.col(body).rlike(r"^\s*\{")).select(F.explode(whole).alias("r"))
+    return records.select(
+        F.col("r.dynamodb.SequenceNumber").alias("seq"),
         F.col("r.eventName").alias("event_name"),
         F.col("r.dynamodb.NewImage").alias("new_image"),
     )
 
 
+def read_change_feed(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Change feed delivered as JSON envelopes, one per line; see ``envelope_records``."""
+    reader = spark.readStream if streaming else spark.read
+    return envelope_records(reader.text(path), "value")
+
+
+def read_trigger_events(spark: SparkSession, path: str, streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The envelopes that a stream trigger delivered, as a table or as a stream of its files."""
+    reader = (spark.readStream if streaming else spark.read).schema(S.TRIGGER_EVENTS)
+    if streaming and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
 def write_audit_log(df: DataFrame, root: str, fmt: str = "parquet", mode: str = "append",
                     extra_partitions: tuple[str, ...] = ()) -> None:
     """Append log rows under ``root/year=/month=/day=`` (no rows, no files).

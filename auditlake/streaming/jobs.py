@@ -13,6 +13,7 @@ of adding to it.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
@@ -68,22 +69,36 @@ def _replace_partitions(df: DataFrame, folder: str, column: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(folder)
 
 
+def checkpoint_name(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave to a checkpoint when a query first used it."""
+    return json.loads(spark.read.text(os.path.join(checkpoint, "metadata")).first().value)["id"]
+
+
 def ingest_stream(spark: SparkSession, source: str, root: str, checkpoint: str, run_name: str = "stream",
                   fallback_date: str = ingest.DEFAULT_FALLBACK_DATE, trigger: dict | None = None,
                   max_files_per_trigger: int | None = None, fmt: str = "parquet"):
-    """Start the streaming ingest of ``source`` into ``root``; returns the query.
+    """Start the streaming ingest of the feed's Parquet files under ``source``; see ``ingest_changes``."""
+    stream = read_feed_stream(spark, source, max_files_per_trigger)
+    return ingest_changes(stream, root, checkpoint, run_name, fallback_date, trigger, fmt)
+
+
+def ingest_changes(stream: DataFrame, root: str, checkpoint: str, run_name: str = "stream",
+                   fallback_date: str = ingest.DEFAULT_FALLBACK_DATE, trigger: dict | None = None, fmt: str = "parquet"):
+    """Start the streaming ingest of change records into ``root``; returns the query.
 
     Each micro-batch applies the batch rules to its records and writes its log
-    rows and rejects into ``run=<run_name>-<batch id>`` partitions, unless another
-    batch has written them, plus one
-    row of counts under ``root/stats``. The default trigger processes what is
-    available and stops; pass ``{"processingTime": "60 seconds"}`` to run
-    continuously.
+    rows and rejects into ``run=<run_name>-<checkpoint id>-<batch id>`` partitions,
+    unless another batch has written them, plus one row of counts under
+    ``root/stats``. A query that starts with a new checkpoint therefore adds to
+    the rows of earlier ones. The default trigger processes what is available
+    and stops; pass ``{"processingTime": "60 seconds"}`` to run continuously.
     """
-    stream = read_feed_stream(spark, source, max_files_per_trigger)
+    spark, names = stream.sparkSession, []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        run = f"{run_name}-{batch_id}"
+        if not names:
+            names.append(checkpoint_name(spark, checkpoint))
+        run = f"{run_name}-{names[0]}-{batch_id}"
         batch.persist()
         try:
             if batch.isEmpty():

@@ -7,12 +7,15 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from auditlake.operators import ingest
 from auditlake.plans import feed_jobs, stream_jobs
 from auditlake.plans.workspace import Tables
-from auditlake.sources.schemas import LOG_COLUMNS
+from auditlake.sources import tables
+from auditlake.sources.schemas import IMAGE, IMAGE_ATTRIBUTES, LOG_COLUMNS
 from auditlake.streaming import jobs
 from tests.helpers import assert_same, spark_rows
 
@@ -148,3 +151,68 @@ def test_stream_aggregates_equal_batch(spark, sf001):
     usage = latest.groupBy(F.col("v.model").alias("model")).agg(
         F.count(F.lit(1)).alias("calls"), F.sum("v.total_tokens").cast("long").alias("total_tokens"))
     assert_same(spark_rows(stream_jobs.stream_live_usage_by_model(spark, sf001)), spark_rows(usage), "live usage")
+
+
+def test_a_new_checkpoint_keeps_the_rows_of_an_earlier_one(spark, sf001, scratch):
+    files = _split_feed(sf001, scratch, parts=2)
+    root = os.path.join(scratch, "out")
+    for k, path in enumerate(files):
+        folder = os.path.join(scratch, f"half-{k}")
+        os.makedirs(folder)
+        shutil.copy(path, folder)
+        jobs.run_to_end(jobs.ingest_stream(spark, folder, root, os.path.join(scratch, f"checkpoint-{k}")))
+    assert_same(spark_rows(ingest.read_log(spark, root)), spark_rows(_expected_log(spark, sf001)), "log")
+
+
+def _record(number, n, **image):
+    """A change record made up for the tests, as a stream trigger delivers it."""
+    attributes = {"id": {"S": f"call-{n}"}, "startTime": {"S": f"2026-04-0{n} 01:00:00.000000"}, **image}
+    return {"eventName": "INSERT", "dynamodb": {"NewImage": attributes} | ({"SequenceNumber": number} if number else {})}
+
+
+def test_envelope_records_count_once_by_their_whole_number(spark, scratch):
+    long = [_record(f"10000000000000000000{n}", n) for n in range(1, 6)]  # 21 digits, more than a bigint holds
+    unnumbered = [_record(None, n) for n in (1, 1, 2, 3, 4)]
+    bodies = [{"Records": long}, {"Records": long[2:]}, {"Records": unnumbered}, {}, {"Records": None}, {"Records": {}}, [{"Records": long}], 5,
+              {"Records": [{"eventName": "INSERT", "dynamodb": {"SequenceNumber": "7"}}, {"eventName": "REMOVE"}]}]
+    texts = [json.dumps(b) for b in bodies] + ['{"Records": [' + json.dumps(_record("8", 1)), "", " no json", None]
+    envelopes = spark.createDataFrame([(t,) for t in texts], "body string").repartition(3)
+    stats = ingest.ingest_batch(tables.envelope_records(envelopes, "body"), scratch)
+    assert (stats.processed, stats.errors) == (10, 1)
+    ids = sorted(r.id for r in ingest.read_log(spark, scratch).collect())
+    assert ids == sorted([f"call-{n}" for n in range(1, 6)] + [f"call-{n}" for n in (1, 1, 2, 3, 4)])
+
+
+def _delivered(data_dir):
+    """The records of all trigger envelopes, decoded with the json module: once per number, all without one."""
+    records, seen = [], set()
+    for text in pq.read_table(f"{data_dir}/trigger_events.parquet")["body"].to_pylist():
+        body = json.loads(text)
+        for r in (body.get("Records") or []) if isinstance(body, dict) else []:
+            number = r["dynamodb"].get("SequenceNumber")
+            if number is None or number not in seen:
+                seen.add(number)
+                image = r["dynamodb"].get("NewImage")
+                tagged = image and {k: {t: v for t, v in image[k].items() if t in ("S", "N")} for k in IMAGE_ATTRIBUTES if k in image}
+                records.append((len(records), r["eventName"], tagged))
+    return records
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_trigger_events_streamed_with_two_checkpoints(spark, request, scratch, folder):
+    data_dir = request.getfixturevalue(folder)
+    schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("event_name", T.StringType()), T.StructField("new_image", IMAGE)])
+    changes = spark.createDataFrame(_delivered(data_dir), schema)
+    want = spark_rows(ingest.log_rows(changes))
+    assert_same(spark_rows(stream_jobs.ingest_trigger_events(spark, data_dir)), want, "one stream")
+    table, root = pq.read_table(f"{data_dir}/trigger_events.parquet"), os.path.join(scratch, "out")
+    for k in range(2):
+        source, middle = os.path.join(scratch, f"half-{k}"), table.num_rows // 2
+        os.makedirs(source)
+        for i in range(3):
+            pq.write_table(table.slice(k * middle, middle + k * table.num_rows).take(list(range(i, middle + k * (table.num_rows - 2 * middle), 3))), f"{source}/{i}.parquet")
+        events = tables.read_trigger_events(spark, source, streaming=True, max_files_per_trigger=1)
+        jobs.run_to_end(jobs.ingest_changes(tables.envelope_records(events, "body"), root, os.path.join(scratch, f"checkpoint-{k}")))
+    assert_same(spark_rows(ingest.read_log(spark, root)), want, "two checkpoints")
+    stats = spark.read.parquet(os.path.join(root, "stats")).agg(F.sum("processed"), F.sum("errors")).first()
+    assert tuple(stats) == (sum(want.values()), ingest.reject_rows(changes).count())
