@@ -36,20 +36,23 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 SMALL_KEYS = 2_000_000  # fixed-width keys; 16 MB as 64-bit integers
 
 
+def sized(keys: DataFrame) -> DataFrame:
+    """``keys`` to join with: to be sent to every executor if there are at most ``SMALL_KEYS``, else as they are."""
+    return F.broadcast(keys) if keys.limit(SMALL_KEYS + 1).count() <= SMALL_KEYS else keys
+
+
 def rows_with(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """The rows of ``df`` whose ``column`` is among the distinct 64-bit integers of ``keys``.
 
     Up to ``SMALL_KEYS`` keys are sent to every executor, so that wide rows stay
     where they are. Beyond that, both sides are shuffled.
     """
-    small = keys.limit(SMALL_KEYS + 1).count() <= SMALL_KEYS
-    return df.join(F.broadcast(keys) if small else keys, column, "left_semi")
+    return df.join(sized(keys), column, "left_semi")
 
 
 def rows_without(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """The rows of ``df`` whose ``column`` is null or not among the distinct 64-bit integers of ``keys``; see ``rows_with``."""
-    small = keys.limit(SMALL_KEYS + 1).count() <= SMALL_KEYS
-    return df.join(F.broadcast(keys) if small else keys, column, "left_anti")
+    return df.join(sized(keys), column, "left_anti")
 
 
 def with_row_ids(docs: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Strings of bytes that stand in several documents, found by sorting suffixes one bucket at a time.
 
-Sorting all suffixes of a corpus would move each byte many times, so two steps come before it. Each string
-of the least length is known by its anchor, the smallest hash of the shorter strings
-within it, and only strings whose anchor stands in several documents go on.
+Sorting all suffixes of a corpus would move each byte many times, so some steps come before it. Of equal
+texts, one goes on. Each string of the least length is known by its anchor, the smallest hash of the shorter
+strings within it, and only strings whose anchor stands in several documents go on.
 Neighbours with the same anchor travel as one piece of text, so that equal
 strings meet in the same task wherever they come from.
 
@@ -22,18 +22,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.llm.common import read_table, saved
+from auditlake.llm.common import SMALL_KEYS, read_table, rows_with, rows_without, saved
 from auditlake.llm.words import mix, power_table, text_bytes
 
 LEAST_BYTES = 50
 GRAM_BYTES = 24
 GRAM_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], dtype=np.uint64)
 PERIOD, COVER = 7, (0, 1, 3)  # any difference modulo 7 is one between members of the cover
-FILTER_BITS = 27  # of the table of shared anchors that every task gets, whatever the size of the corpus
+FILTER_BITS = 26  # of the table of shared anchors that every task gets, whatever the size of the corpus
 CHUNK_BYTES = 128 << 10
-SKETCH_ANCHORS = 4 << 20
+SKETCH_ANCHORS = 1 << 20
+PIECE_BYTES = 8 << 20  # of one batch of results
 SEGMENT_BYTES = 256 << 20  # of text whose anchors one task compares
-TASK_BYTES = 24 << 20  # of text whose shared pieces one task sorts
+TASK_BYTES = 6 << 20  # of text whose shared pieces one task sorts
 BUCKET_SUFFIXES = 1 << 20
 HOT_BATCHES = 1000  # with the same anchor; its strings are then dealt out one by one
 
@@ -140,7 +141,7 @@ def _in_table(table: np.ndarray, marks: np.ndarray) -> np.ndarray:
 def _pieces(least: int, tables, with_bytes: bool):
     """Pieces of text whose anchors several documents may have.
 
-    With their bytes, equal pieces of a batch are given once, with the smallest id. Without them, each is given with its place.
+    With their bytes, equal pieces among a few thousand are given once, with the smallest id. Without them, each is given with its place.
     """
     def found(column):
         shared, hot = tables.value
@@ -171,25 +172,30 @@ def _pieces(least: int, tables, with_bytes: bool):
                 yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(ids[row]), pa.array(versions[row]), pa.array((begins - at[text]).astype(np.int64)),
                                                   pa.array((ends - begins).astype(np.int32))], names=["piece", "id", "version", "start", "size"])
 
+    def once(parts):
+        names, data, sizes, owners, dealt = (np.concatenate(x) for x in zip(*parts, strict=True))
+        order = np.lexsort((owners, names))
+        first = np.flatnonzero(np.concatenate(([True], names[order][1:] != names[order][:-1])))
+        several = owners[order[first]] != owners[order[np.append(first[1:], len(order)) - 1]]
+        texts = pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)), pa.py_buffer(data)])
+        kept = order[first]
+        return pa.RecordBatch.from_arrays([pa.array(dealt[kept].view(np.int64)), pa.array(names[kept].view(np.int64)), pa.array(owners[kept]), pa.array(several),
+                                           texts.take(pa.array(kept))], names=["dealt", "piece", "id", "several", "bytes"])
+
     def with_text(batches):
+        parts, total = [], 0
         for batch in batches:
-            ids, parts, seen = batch.column(1).to_numpy(), [], [np.zeros(0, np.uint64)]
+            ids = batch.column(1).to_numpy()
             for raw, _, row, _, begins, ends, names, dealt in found(batch.column(0)):
                 sizes = ends - begins
                 offsets = np.concatenate(([0], np.cumsum(sizes)))
-                parts.append((raw[np.repeat(begins - offsets[:-1], sizes) + np.arange(offsets[-1])], sizes, ids[row], dealt))
-                seen.append(names)
-            if not parts:
-                continue
-            names = np.concatenate(seen)
-            data, sizes, owners, dealt = (np.concatenate(x) for x in zip(*parts, strict=True))
-            order = np.lexsort((owners, names))
-            first = np.flatnonzero(np.concatenate(([True], names[order][1:] != names[order][:-1])))
-            several = owners[order[first]] != owners[order[np.append(first[1:], len(order)) - 1]]
-            texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(np.concatenate(([0], np.cumsum(sizes))).astype(np.int64)), pa.py_buffer(data)])
-            kept = order[first]
-            yield pa.RecordBatch.from_arrays([pa.array(dealt[kept].view(np.int64)), pa.array(names[kept].view(np.int64)), pa.array(owners[kept]), pa.array(several),
-                                              texts.take(pa.array(kept)).cast(pa.binary())], names=["dealt", "piece", "id", "several", "bytes"])
+                parts.append((names, raw[np.repeat(begins - offsets[:-1], sizes) + np.arange(offsets[-1])], sizes, ids[row], dealt))
+                total += int(offsets[-1])
+                if total > PIECE_BYTES:
+                    yield once(parts)
+                    parts, total = [], 0
+        if parts:
+            yield once(parts)
     return with_text if with_bytes else placed
 
 
@@ -303,7 +309,15 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES, id_column: str = "
     if least < GRAM_BYTES + 8:
         raise ValueError(f"least must be at least {GRAM_BYTES + 8} bytes")
     spark = docs.sparkSession
-    texts = docs.select(F.col(text_column).alias("text"), F.col(id_column).cast("long").alias("id"), F.hash(text_column).alias("version")).where("id is not null and text is not null")
+    texts = docs.select(F.col(text_column).alias("text"), F.col(id_column).cast("long").alias("id"), F.hash(text_column).alias("version"),
+                        F.xxhash64(text_column).alias("mark"), F.octet_length(text_column).alias("length")).where("id is not null and text is not null")
+    copied = saved(texts.groupBy("mark", "length").agg(F.min("id").alias("original"), F.max("id").alias("last")).where("original < last").drop("last"), "copied-texts")
+    few = copied.count() <= SMALL_KEYS
+    told = texts.join(F.broadcast(copied) if few else copied, ["mark", "length"], "left")
+    copies = told.where(f"id > original and length >= {least}").select("id", "version", F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("length").cast("long").alias("end"))).alias("spans")).dropDuplicates(["id", "version"])
+    texts = told.where("original is null or id = original").select("text", "id", "version")
+    if not few:
+        texts = saved(texts, "different-texts")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(20, max(4, ceil(log2(max(size, 1) / SEGMENT_BYTES))))
     sketches = texts.select("text").mapInArrow(_sketched(least, bits), "segment long, anchors binary").repartition(max(1, min(1 << bits, size >> 20)), "segment")
@@ -319,9 +333,10 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES, id_column: str = "
     whole = F.array(F.struct(F.col("start"), (F.col("start") + F.col("size")).alias("end")))
     part = F.transform(F.sequence(F.lit(0), F.size("cuts") - 2, F.lit(2)),
                        lambda i: F.struct((F.col("start") + F.get("cuts", i)).alias("start"), (F.col("start") + F.get("cuts", i + 1)).alias("end")))
-    return (placed.join(earlier, "piece").where("id > first_id or size(cuts) > 0")
-            .select("id", "version", F.explode(F.when(F.col("id") > F.col("first_id"), whole).otherwise(part)).alias("span"))
-            .groupBy("id", "version").agg(F.collect_list("span").alias("spans")))
+    found = (placed.join(earlier, "piece").where("id > first_id or size(cuts) > 0")
+             .select("id", "version", F.explode(F.when(F.col("id") > F.col("first_id"), whole).otherwise(part)).alias("span"))
+             .groupBy("id", "version").agg(F.collect_list("span").alias("spans")))
+    return found.union(copies)
 
 
 def _cut(batches):
@@ -331,7 +346,7 @@ def _cut(batches):
         for i, text in enumerate(batch.column(1)):
             raw = text.as_buffer().to_pybytes() if text.is_valid else b""
             own, kept, n_spans, done = spans[i].values, [], 0, 0
-            if own is not None and len(own):
+            if own is not None:
                 starts, ends = (own.field(k).to_numpy() for k in (0, 1))
                 order = np.argsort(starts, kind="stable")
                 starts, ends = starts[order], np.maximum.accumulate(ends[order])
@@ -354,9 +369,12 @@ def without_repeated_bytes(docs: DataFrame, least: int = LEAST_BYTES, id_column:
     character. Null texts are taken as empty, rows with a null id are kept whole, and repeated rows are cut alike.
     Other columns are not read.
     """
-    spans = repeated_spans(docs, least, id_column, text_column)
+    spans = saved(repeated_spans(docs, least, id_column, text_column), "repeated-spans")
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.hash(text_column).alias("version"))
-    return rows.join(spans, ["id", "version"], "left").select("id", "text", "spans").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    cut = spans.select("id").distinct()  # only these texts are shuffled
+    parts = rows_with(rows, cut, "id").join(spans, ["id", "version"], "left").select("id", "text", "spans").union(
+        rows_without(rows, cut, "id").select("id", "text", F.lit(None).cast(spans.schema["spans"].dataType)))
+    return parts.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
