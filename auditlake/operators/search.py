@@ -13,10 +13,12 @@ from __future__ import annotations
 import datetime as _dt
 import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from auditlake.functions import dates
 from auditlake.operators import rows as row_ops
 from auditlake.sources.schemas import (
     DEFAULT_PAGE_SIZE, LIST_COLUMNS, MAX_PAGE_SIZE, RAW_COLUMNS,
@@ -192,6 +194,58 @@ def search(df: DataFrame, request: SearchRequest, prune_partitions: bool = False
     return newest_first(list_view(matched), request.page_size)
 
 
+_DAY_FOLDER = re.compile(r"/year=([0-9]+)/month=([0-9]+)/day=([0-9]+)/")
+
+
+def stored_days(log: DataFrame) -> list[str]:
+    """Days that a log filed by day has files for, newest first, as its file listing tells."""
+    return sorted({"-".join(m.groups()) for m in map(_DAY_FOLDER.search, log.inputFiles()) if m}, reverse=True)
+
+
+def latest_page(log: DataFrame, request: SearchRequest | None = None, page_size: int | None = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """The newest rows of a log filed by start day, read from its newest days only.
+
+    Counts matches in the newest day, then in the two newest, the four newest and so on, until
+    they fill a page; older folders are never opened. With ``request``, its filters, range and page
+    size apply. Rows whose start time has no valid day are filed elsewhere and belong to no page.
+    """
+    matched, days = log.where(dates.date_prefix(F.col("start_time")).isNotNull()), stored_days(log)
+    if request is not None:
+        page_size = request.page_size
+        matched = matched.where(request.predicate(prune_partitions=True))
+        days = [d for d in days if request.start_date.strip() <= d < request.end_date.strip()]
+    size, taken = effective_page_size(page_size), 1
+    while True:
+        oldest = days[min(taken, len(days)) - 1] if days else "9999"
+        recent = matched.where(F.concat_ws("-", "year", "month", "day") >= F.lit(oldest))
+        if taken >= len(days) or recent.limit(size).count() == size:
+            return newest_first(list_view(recent), size)
+        taken *= 2
+
+
+def page_texts(log: DataFrame, request: SearchRequest, prune_partitions: bool = False) -> DataFrame:
+    """The raw texts of each row of a result page: ``(rank, id, start_time, raw texts)``.
+
+    The search notes the file and position of the page's rows, at most 200, without reading a raw text. Then only
+    the files that hold these rows are opened. Needs a log in Parquet files.
+    """
+    spark = log.sparkSession
+    place = ["_file", "_row"]
+    if request.is_empty_range():
+        log = log.limit(0)
+    matched = log.where(request.predicate(prune_partitions)).select(
+        "id", "start_time", "end_time", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    page = newest_first(matched, request.page_size).drop("end_time")
+    rows = page.collect()
+    found = spark.createDataFrame(rows, page.schema)
+    files = sorted({unquote(r["_file"]) for r in rows})
+    if not files:
+        return found.select("rank", "id", "start_time", *[F.lit("").alias(c) for c in RAW_COLUMNS])
+    texts = spark.read.schema(", ".join(f"{c} string" for c in RAW_COLUMNS)).parquet(*files).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"), *RAW_COLUMNS)
+    return texts.join(F.broadcast(found), place).select("rank", "id", "start_time", *RAW_COLUMNS)
+
+
 def after_cursor(start_time: str, record_id: str) -> Column:
     """Rows strictly after ``(start_time, id)`` in newest-first order."""
     st, rid = F.col("start_time"), F.col("id")
@@ -226,7 +280,11 @@ def all_pages(df: DataFrame, request: SearchRequest, cols=("id", "start_time", "
 
 
 def get_record(df: DataFrame, record_id: str) -> DataFrame:
-    """The full row of an id, in any folder: latest start, then latest end time."""
+    """The full row of an id, in any folder: latest start, then latest end time.
+
+    In a log written by this library, Bloom filters of the ids let the scan skip
+    row groups without the id.
+    """
     found = df.where(F.col("id") == F.lit(record_id))
     return found.orderBy(F.col("start_time").desc(), F.col("end_time").desc()).limit(1)
 

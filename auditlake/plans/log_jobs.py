@@ -230,6 +230,21 @@ def unified_call_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_log(spark, root)
 
 
+def latest_unified_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 200 newest calls of the unified log; reads only as many of its newest days as they need."""
+    return search.latest_page(unified_call_log(spark, data_dir), page_size=200)
+
+
+def lookup_unified_call(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full record of one id in the unified log; files without the id are skipped by their Bloom filters."""
+    return search.get_record(unified_call_log(spark, data_dir), LOOKUP_ID)
+
+
+def unified_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw texts for the flagship page of the unified log, read only from the files that hold its rows."""
+    return search.page_texts(unified_call_log(spark, data_dir), FLAGSHIP, prune_partitions=True)
+
+
 def retention_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     logs = lifecycle.partition_ages(t.audit_log(), "logs", RETENTION_AS_OF)

@@ -125,6 +125,8 @@ def write_audit_log(df: DataFrame, root: str, fmt: str = "parquet", mode: str =
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if fmt == "json":
         writer = writer.option("ignoreNullFields", "false")
+    if fmt == "parquet":  # random ids span the same range in every file, so only a Bloom filter can rule a file out
+        writer = writer.options(**{"parquet.bloom.filter.enabled#id": "true", "parquet.bloom.filter.adaptive.enabled": "true"})
     writer.save(root)
 
 
