@@ -1,6 +1,6 @@
 """Packs documents into training sequences of one length, next to documents on the same subject.
 
-Documents that share their smallest word hash go to the same range of tasks. A
+Documents go to the same task if the smallest hash among their rarer words is the same. A
 task takes them in shards, builds an inverted index over each shard and starts a
 sequence with a seed document. The unused documents that BM25 ranks highest for
 the seed fill the sequence, and the one that does not fit is cut: what is left of it
@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +34,9 @@ SHARD_DOCUMENTS = 2000
 SHARD_TOKENS = 8_000_000
 PARTITION_BYTES = 48 << 20
 QUERY_TERMS = 24
+RARER = 100
+KEY_DOCUMENTS = 5000
+LONGEST_GAP = 10_000  # characters of white space that the faster encoder takes at a time
 K1, B = 1.2, 0.75
 
 #: The split pattern of byte-level BPE vocabularies of this family.
@@ -38,19 +44,30 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> tiktoken.Encoding:
+def encoder(definition: str) -> Callable[[str], list[int]]:
     """An encoder for a byte-level BPE tokenizer, given as the JSON text of its file.
 
     Gives the ids of the ``tokenizers`` library, several times as fast. In
     such files a printable byte stands for itself and the others, in order, for
-    the characters from U+0100 on. Ids follow the order of merges.
+    the characters from U+0100 on. Ids follow the order of merges. Texts with very long white space,
+    which end the faster encoder, go to that library itself.
     """
     file = json.loads(definition)
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
     special = {t["content"]: t["id"] for t in file["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in file["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    fast = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    gap, exact = re.compile(rf"\s{{{LONGEST_GAP}}}"), []
+
+    def encode(text: str) -> list[int]:
+        if not gap.search(text):
+            return fast.encode(text, allowed_special="all")
+        if not exact:
+            exact.append(tokenizers.Tokenizer.from_str(definition))
+        return exact[0].encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 class Shard:
@@ -110,11 +127,25 @@ def fill(lengths: np.ndarray, shard: Shard, room: int) -> list[list[tuple[int, i
         seed = cut
 
 
-def _nearby(batches):
-    for batch in batches:
-        words, at = word_hashes(batch.column(1))
-        near = [int(words[at[i]:at[i + 1]].min() >> np.uint64(1)) if at[i + 1] > at[i] else 0 for i in range(len(at) - 1)]
-        yield pa.RecordBatch.from_arrays([pa.array(near, pa.int64()), batch.column(0), batch.column(1)], names=["near", "doc_id", "text"])
+def _nearby(counts, documents: int):
+    """A key for each text: the smallest hash of its words that at most one in ``RARER`` documents has.
+
+    A word of more documents than a task should get has several keys, each for a part of the documents.
+    """
+    def run(batches):
+        for batch in batches:
+            words, at = word_hashes(batch.column(1))
+            often = counts.value[(words >> np.uint64(64 - TERM_BITS)).astype(np.int64)]
+            ranked = np.where(often * RARER <= documents, words >> np.uint64(1), words | np.uint64(1 << 63))
+            near = np.zeros(len(at) - 1, dtype=np.int64)
+            for i, doc_id in enumerate(batch.column(0).to_pylist()):
+                if at[i + 1] > at[i]:
+                    place = at[i] + int(ranked[at[i]:at[i + 1]].argmin())
+                    near[i] = int(words[place] >> np.uint64(1)) ^ ((doc_id or 0) % max(1, -(-int(often[place]) // KEY_DOCUMENTS)))
+                else:
+                    near[i] = (doc_id or 0) % 1024
+            yield pa.RecordBatch.from_arrays([pa.array(near), batch.column(0), batch.column(1)], names=["near", "doc_id", "text"])
+    return run
 
 
 def _term_counts(batches):
@@ -144,13 +175,14 @@ def pack(docs: DataFrame, tokenizer_path: str, with_ids: bool = False, length: i
     total = docs.agg(F.sum(F.octet_length("text")).alias("bytes"), F.count("*").alias("n")).first()
     # Saved first: its sums are added in fewer tasks than read the texts.
     found = summed(saved(texts.mapInArrow(_term_counts, "counts binary"), "term-counts"), 1 << TERM_BITS)
-    rarity = spark.sparkContext.broadcast(np.log(1 + (total.n - found + 0.5) / (found + 0.5)).astype(np.float32))
+    counts = spark.sparkContext.broadcast(found)
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
 
     def run(batches):
         sequence = TaskContext.get().partitionId() << 32
         encode = encoder(definition.value)
+        rarity = np.log(1 + (total.n - counts.value + 0.5) / (counts.value + 0.5)).astype(np.float32)
         waiting, size = [], 0
 
         def packed():
@@ -161,7 +193,7 @@ def pack(docs: DataFrame, tokenizer_path: str, with_ids: bool = False, length: i
             whole = [len(i) // length * length for i in ids]
             sequences = [[(d, s, length)] for d, w in enumerate(whole) for s in range(0, w, length)]
             rest = np.array([len(i) - w for i, w in zip(ids, whole, strict=True)])
-            index = Shard([terms[at[d]:at[d + 1]] for d in range(len(ids))], rarity.value)
+            index = Shard([terms[at[d]:at[d + 1]] for d in range(len(ids))], rarity)
             sequences += [[(d, whole[d] + s, n) for d, s, n in x] for x in fill(rest, index, length)]
             rows = []
             for pieces in sequences:
@@ -181,7 +213,7 @@ def pack(docs: DataFrame, tokenizer_path: str, with_ids: bool = False, length: i
         for batch in batches:
             for doc_id, text in zip(batch.column(1), batch.column(2), strict=True):
                 text = text.as_py() or ""
-                ids = np.append(np.array(encode.encode(text, allowed_special="all"), dtype=np.uint32), np.uint32(END_ID))
+                ids = np.append(np.array(encode(text), dtype=np.uint32), np.uint32(END_ID))
                 waiting.append((doc_id.as_py(), text, ids))
                 size += len(ids)
                 if len(waiting) >= SHARD_DOCUMENTS or size >= SHARD_TOKENS:
@@ -191,7 +223,7 @@ def pack(docs: DataFrame, tokenizer_path: str, with_ids: bool = False, length: i
             yield packed()
 
     tasks = max(1, -(-(total.bytes or 0) // PARTITION_BYTES), spark.sparkContext.defaultParallelism if (total.n or 0) > 10_000 else 1)
-    return (texts.mapInArrow(_nearby, "near long, doc_id long, text string").repartitionByRange(tasks, "near", "doc_id")
+    return (texts.mapInArrow(_nearby(counts, total.n), "near long, doc_id long, text string").repartition(tasks, "near")
             .sortWithinPartitions("near", "doc_id").mapInArrow(run, PIECES + (", " + ENCODED if with_ids else "")))
 
 

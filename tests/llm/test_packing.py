@@ -17,8 +17,9 @@ def test_encoder_gives_the_ids_of_the_tokenizers_library():
     slow, fast = Tokenizer.from_file(default_tokenizer()), encoder(open(default_tokenizer(), encoding="utf-8").read())
     pieces = ["don't", " we'LL", "é", "ß ", " ", "　", "\n\n ", "  ", "12", "٣", "漢字", "🙂", "<|endoftext|>", "á", "\x00", "\x7f", "​", "x" * 700, "...", "\r\n", "\x85", "\x1c"]
     texts = ["", *("".join(rng.choices(pieces, k=rng.randint(1, 30))) for _ in range(2000))]
+    texts += ["a" + gap * 1_000_000 + "b c" for gap in (" ", "\n", "\u3000")]  # one more than the faster encoder can take
     for text in texts:
-        assert fast.encode(text, allowed_special="all") == slow.encode(text, add_special_tokens=False).ids, repr(text)
+        assert fast(text) == slow.encode(text, add_special_tokens=False).ids, repr(text[:100])
 
 
 def test_every_id_is_packed_once(spark):
