@@ -13,9 +13,7 @@ once, that has for any two positions a common distance at which both reach the s
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
-from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.llm.common import SMALL_KEYS, read_table, rows_with, rows_without, saved
+from auditlake.llm.shared_marks import in_table, shared_marks
 from auditlake.llm.words import mix, power_table, text_bytes
 
 LEAST_BYTES = 50
 GRAM_BYTES = 24
 GRAM_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], dtype=np.uint64)
 PERIOD, COVER = 7, (0, 1, 3)  # any difference modulo 7 is one between members of the cover
-FILTER_BITS = 26  # of the table of shared anchors that every task gets, whatever the size of the corpus
 CHUNK_BYTES = 128 << 10
-SKETCH_ANCHORS = 1 << 20
 PIECE_BYTES = 8 << 20  # of one batch of results
-SEGMENT_BYTES = 256 << 20  # of text whose anchors one task compares
 TASK_BYTES = 6 << 20  # of text whose shared pieces one task sorts
 BUCKET_SUFFIXES = 1 << 20
-HOT_BATCHES = 1000  # with the same anchor; its strings are then dealt out one by one
 
 _HIGH, _LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0x00000000FFFFFFFF)
 
@@ -84,58 +79,12 @@ def _chunks(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         first = last
 
 
-def _sketched(least: int, bits: int):
-    """Distinct anchors by segment (their first ``bits``), each with its next 32 bits; twice, if several texts have it."""
-    def sketch(marks, texts):
-        marks, texts = np.concatenate(marks), np.concatenate(texts)
-        order = np.argsort(marks, kind="stable")
-        marks, texts = marks[order], texts[order]
-        first = np.flatnonzero(np.concatenate(([True], marks[1:] != marks[:-1])))
-        several = texts[first] != texts[np.append(first[1:], len(marks)) - 1]
-        marks = np.repeat(marks[first], 1 + several)
-        segment = (marks >> np.uint64(64 - bits)).astype(np.int64)
-        values = (marks >> np.uint64(32 - bits)).astype(np.uint32)
-        cut = np.flatnonzero(np.concatenate(([True], segment[1:] != segment[:-1])))
-        return pa.RecordBatch.from_arrays([pa.array(segment[cut]), pa.array([x.tobytes() for x in np.split(values, cut[1:])], pa.binary())], names=["segment", "anchors"])
-
-    def run(batches):
-        marks, texts, size, number = [], [], 0, 0
-        for batch in batches:
-            for raw, at, _ in _chunks(batch.column(0)):
-                begins, _, found = anchored(raw, at, least)
-                marks.append(found)
-                texts.append(number + np.searchsorted(at, begins, side="right"))
-                size += len(found)
-                number += len(at)
-                if size > SKETCH_ANCHORS:
-                    yield sketch(marks, texts)
-                    marks, texts, size = [], [], 0
-        if size:
-            yield sketch(marks, texts)
-    return run
-
-
-def _compared(bits: int):
-    """Two bit tables for each segment: anchors of several texts, and those of very many batches."""
-    def run(batches):
-        segments = {}
-        for batch in batches:
-            for segment, anchors in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                segments.setdefault(segment, []).append(np.frombuffer(anchors, dtype=np.uint32))
-        for segment, anchors in segments.items():
-            values, times = np.unique(np.concatenate(anchors), return_counts=True)
-            tables = []
-            for least in (2, HOT_BATCHES):
-                table = np.zeros(1 << (FILTER_BITS - bits), dtype=bool)
-                table[values[times >= least] >> np.uint32(32 - FILTER_BITS + bits)] = True
-                tables.append(zlib.compress(np.packbits(table).tobytes(), 1))
-            yield pa.RecordBatch.from_arrays([pa.array([segment]), *(pa.array([t], pa.binary()) for t in tables)], names=["segment", "shared", "hot"])
-    return run
-
-
-def _in_table(table: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    place = (marks >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-    return (table[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
+def _anchors(least: int):
+    def marks(column):
+        for raw, at, first in _chunks(column):
+            begins, _, found = anchored(raw, at, least)
+            yield found, first + np.searchsorted(at, begins, side="right") - 1
+    return marks
 
 
 def _pieces(least: int, tables, with_bytes: bool):
@@ -147,11 +96,11 @@ def _pieces(least: int, tables, with_bytes: bool):
         shared, hot = tables.value
         for raw, at, first in _chunks(column):
             begins, stops, marks = anchored(raw, at, least)
-            own = _in_table(shared, marks)
+            own = in_table(shared, marks)
             begins, stops, marks = begins[own], stops[own], marks[own]
             if not len(begins):
                 continue
-            split = _in_table(hot, marks)
+            split = in_table(hot, marks)
             if split.any():
                 times = np.where(split, stops - begins, 1)
                 step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
@@ -319,12 +268,7 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES, id_column: str = "
     if not few:
         texts = saved(texts, "different-texts")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(20, max(4, ceil(log2(max(size, 1) / SEGMENT_BYTES))))
-    sketches = texts.select("text").mapInArrow(_sketched(least, bits), "segment long, anchors binary").repartition(max(1, min(1 << bits, size >> 20)), "segment")
-    shared, hot = (np.zeros((1 << bits, 1 << (FILTER_BITS - bits - 3)), dtype=np.uint8) for _ in range(2))
-    for row in sketches.mapInArrow(_compared(bits), "segment long, shared binary, hot binary").toLocalIterator():
-        shared[row.segment], hot[row.segment] = (np.frombuffer(zlib.decompress(x), dtype=np.uint8) for x in (row.shared, row.hot))
-    tables = spark.sparkContext.broadcast((shared.ravel(), hot.ravel()))
+    tables = spark.sparkContext.broadcast(shared_marks(texts.select("text"), _anchors(least), size))
 
     pieces = texts.mapInArrow(_pieces(least, tables, True), "dealt long, piece long, id long, several boolean, bytes binary")
     earlier = saved(pieces.repartition(max(1, -(-size // TASK_BYTES)), "dealt").select("piece", "id", "several", "bytes")

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from auditlake.llm.common import read_table, rows_with, rows_without, saved, summed, with_row_ids
+from auditlake.llm.common import discard, read_table, rows_with, rows_without, saved, summed, with_row_ids
 from auditlake.llm.components import connected_components
 from auditlake.llm.words import gram_hashes, mix, word_hashes
 
@@ -142,8 +142,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataF
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")).join(pairs, "a")
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")).join(pairs.select("b").distinct(), "b", "left_semi")
     both = left.join(right, "b").select("a", "b", "text_a", "text_b")
-    return saved(both.mapInArrow(_compare(k, percent), "a long, b long, n_a long, n_b long, common long, `union` long, delta array<long>"),
-                 "compared")
+    compared = saved(both.mapInArrow(_compare(k, percent), "a long, b long, n_a long, n_b long, common long, `union` long, delta array<long>"), "compared")
+    discard(pairs)
+    return compared
 
 
 def _rarest(rows: DataFrame, percent: int) -> DataFrame:
@@ -237,7 +238,8 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3,
     prefix = saved(firsts.mapInArrow(_prefixes(words, percent, ranks), "token long, id long, n int, shared byte"), "prefixes")
     common = prefix.groupBy("token").agg(F.count("*").alias("often")).where("often > 1").select("token")
     members = saved(prefix.join(common, "token").distinct(), "members")
-    needed = saved(rows_with(texts, members.select("id").distinct(), "id"), "candidate-texts")
+    discard(prefix)
+    needed = rows_with(texts, members.select("id").distinct(), "id")
 
     compared = _verified(members.limit(0).select(F.col("id").alias("a"), F.col("id").alias("b")), needed, words, percent)
     far = members
@@ -257,6 +259,7 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3,
         close = compared.where(f"100 * (`union` - common) <= {FAR} * `union`").select(F.col("a").alias("id"), "b")
         far = saved(met.join(settled, "token", "left_anti").select(members.columns).union(
             met.join(settled, "token", "left_semi").where("id != b").join(close, ["id", "b"], "left_anti").select(members.columns)), "far")
+        discard(met, settled)
 
     links = [compared.where(f"100 * common >= {percent} * `union`").select("a", "b")]
     links += _links_around_hubs(compared.where("delta is not null"), percent)

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from auditlake.llm import repeated_bytes
+from auditlake.llm import repeated_bytes, shared_marks
 from auditlake.llm.repeated_bytes import suffix_groups, without_repeated_bytes
 
 
@@ -46,7 +46,7 @@ def invented(rng, n):
 
 @pytest.mark.parametrize("hot", [1000, 2])
 def test_removed_bytes_equal_a_lookup_of_all_strings(spark, monkeypatch, hot):
-    monkeypatch.setattr(repeated_bytes, "HOT_BATCHES", hot)
+    monkeypatch.setattr(shared_marks, "HOT_BATCHES", hot)
     monkeypatch.setattr(repeated_bytes, "TASK_BYTES", 20_000)
     monkeypatch.setattr(repeated_bytes, "BUCKET_SUFFIXES", 700)
     rng = random.Random(hot)
