@@ -68,18 +68,26 @@ def rows_without(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     return df.join(sized(keys), column, "left_anti")
 
 
-def with_row_ids(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_id`` that only rows of equal ``doc_id`` and ``text`` share.
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores after it as long as ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def with_row_ids(docs: DataFrame, name: str = "row_id") -> DataFrame:
+    """``docs`` with a column ``name`` that only rows of equal ``doc_id`` and ``text`` share.
 
     It is the ``doc_id`` itself, but for null ids and for all but one of the texts under
     one id. These have a hash that is larger than usual ids, so they come later in order, null ids last.
     """
-    mark = F.xxhash64("text")
-    several = saved(docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(mark).alias("first_text"), F.max(mark).alias("last_text"))
-                    .where("first_text != last_text").select("doc_id", "first_text"), "ids-of-several-texts")
-    own = F.col("doc_id").isNotNull() & F.coalesce(F.col("first_text") == mark, F.lit(True))
+    mark, first = F.xxhash64("text"), free_name(docs, "first_text")
+    several = saved(docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(mark).alias(first), F.max(mark).alias("last"))
+                    .where(F.col(first) != F.col("last")).drop("last"), "ids-of-several-texts")
+    own = F.col("doc_id").isNotNull() & F.coalesce(F.col(first) == mark, F.lit(True))
     hashed = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 3) + F.when(F.col("doc_id").isNull(), F.lit(3 << 61)).otherwise(F.lit(1 << 62))
-    return docs.join(several, "doc_id", "left").select(*docs.columns, F.when(own, F.col("doc_id").cast("long")).otherwise(hashed).alias("row_id"))
+    return docs.join(several, "doc_id", "left").select(*docs.columns, F.when(own, F.col("doc_id").cast("long")).otherwise(hashed).alias(name))
 
 
 def bound(value, body):

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.llm.common import bound, read_table, rows_with, rows_without, saved
+from auditlake.llm.common import bound, free_name, read_table, rows_with, rows_without, saved
 
 WINDOW = 13
 GRAM = 6
@@ -98,10 +98,11 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the contaminated rows. Each row is judged by its own text, whatever its id."""
-    rows = docs.withColumn("row_id", F.xxhash64("doc_id", "text"))
-    judged = contamination(rows.select(F.col("row_id").alias("doc_id"), "text"), items)
-    found = saved(judged.where("contaminated").select(F.col("doc_id").alias("row_id")).distinct(), "contaminated")
-    return rows_without(rows, found, "row_id").select(docs.columns)
+    name = free_name(docs, "row_id")
+    rows = docs.withColumn(name, F.xxhash64("doc_id", "text"))
+    judged = contamination(rows.select(F.col(name).alias("doc_id"), "text"), items)
+    found = saved(judged.where("contaminated").select(F.col("doc_id").alias(name)).distinct(), "contaminated")
+    return rows_without(rows, found, name).select(docs.columns)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,27 @@ MOST_TEXTS = 20_000  # documents of known language to learn from: those with the
 BITS = 15
 MOST_GRAMS = 60  # letter groups that a text counts for at most; more of them are no independent evidence
 HOST_WEIGHT, SUFFIX_WEIGHT = 10.0, 50.0  # pages that the next broader group counts for
-HIDDEN = re.compile(rb"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&[a-z#0-9]+;", re.S | re.I)
+HIDDEN = re.compile(rb"<(?:(script|style)\b|!--)?|&[a-z#0-9]+;", re.I)  # begins of what a page doesn't show
+ENDS = {b"script": re.compile(rb"</script\s*>", re.I), b"style": re.compile(rb"</style\s*>", re.I), b"<!--": re.compile(b"-->"), b"<": re.compile(b">")}
+
+
+def visible(html: bytes) -> bytes:
+    """A page without tags, scripts, styles, comments and character references, each replaced by a space.
+
+    Goes once from tag to tag. An end that is missing is looked for once, and its begin then counts as an ordinary tag.
+    """
+    out, at, missing = [], 0, set()
+    while begin := HIDDEN.search(html, at):
+        out.append(html[at:begin.start()])
+        end = begin if begin[0].startswith(b"&") else None
+        for kind in ((begin[1] or begin[0]).lower(), b"<"):
+            if end is None and kind not in missing:
+                end = ENDS[kind].search(html, begin.start() + 1 if kind == b"<" else begin.end())
+                if end is None:
+                    missing.add(kind)
+        out.append(b" " if end else b"<")
+        at = end.end() if end else begin.start() + 1
+    return b"".join((*out, html[at:]))
 
 
 def gram_counts(text: bytes) -> np.ndarray:
@@ -70,7 +90,7 @@ def page_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
         for batch in batches:
             out = []
             for html in batch.column(4).to_pylist():
-                counts = gram_counts(b" ".join(HIDDEN.sub(b" ", (html or "").encode()).split()))
+                counts = gram_counts(b" ".join(visible((html or "").encode()).split()))
                 used = np.flatnonzero(counts)
                 total = counts.sum()
                 x = counts[used] @ table.value[used] * (min(total, MOST_GRAMS) / max(total, 1))

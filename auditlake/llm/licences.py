@@ -22,6 +22,7 @@ SENTENCES = {
     "apache-comply": "you may not use this file except in compliance with the License",
     "mit-notice": "Released under the MIT License",
     "mit-notice-licensed": "Licensed under the MIT License",
+    "mit-notice-project": "This project is licensed under the MIT License",
     "mit-include": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
     "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
@@ -48,6 +49,7 @@ SENTENCES = {
                   "to the public domain worldwide",
     "unlicense": "This is free and unencumbered software released into the public domain",
     "cc-by": "Licensed under CC BY 4.0",
+    "cc-by-work": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-nc": "Licensed under CC BY-NC 4.0",
     "cc-by-sa": "Licensed under CC BY-SA 4.0",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
@@ -59,12 +61,12 @@ SENTENCES = {
 #: Licence and the sentences that state it, in order.
 RULES = [
     ("Apache-2.0", ["apache-notice"]), ("Apache-2.0", ["apache-notice-full", "apache-comply"]),
-    ("MIT", ["mit-notice"]), ("MIT", ["mit-notice-licensed"]), ("MIT", ["mit-include"]),
+    ("MIT", ["mit-notice"]), ("MIT", ["mit-notice-licensed"]), ("MIT", ["mit-notice-project"]), ("MIT", ["mit-include"]),
     ("GPL-3.0-only", ["gpl3-notice"]), ("GPL-3.0-or-later", ["gpl-free", "gpl-warranty"]),
     ("GPL-2.0-or-later", ["gpl2-free"]), ("GPL-2.0-only", ["gpl2-only"]), ("LGPL-2.1-or-later", ["lgpl21-free"]),
     ("LGPL-3.0-or-later", ["lgpl3-free"]), ("LGPL-3.0-or-later", ["lgpl3-library"]), ("AGPL-3.0-or-later", ["agpl3-free"]),
     ("MPL-2.0", ["mpl2-notice"]), ("ISC", ["isc-grant"]), ("ISC", ["isc-grant-and"]), ("CC0-1.0", ["cc0-notice"]), ("Unlicense", ["unlicense"]),
-    ("CC-BY-4.0", ["cc-by"]), ("CC-BY-NC-4.0", ["cc-by-nc"]), ("CC-BY-SA-4.0", ["cc-by-sa"]),
+    ("CC-BY-4.0", ["cc-by"]), ("CC-BY-4.0", ["cc-by-work"]), ("CC-BY-NC-4.0", ["cc-by-nc"]), ("CC-BY-SA-4.0", ["cc-by-sa"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source"]), ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-endorse"]),
 ]
 
@@ -77,6 +79,9 @@ def normalised(sentence: str) -> str:
     return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
+#: A name that holders put into a known sentence, and the words that the sentence has there.
+NAMED = (r"^(neither the name) (?:[a-z0-9]+ ){1,16}?(nor the names)", "$1 of the copyright holder $2")
+
 #: Parts that a sentence may be in, by line breaks and by stops within it.
 MOST_PARTS = 10
 
@@ -97,6 +102,7 @@ def _known_sentences(text: Column) -> Column:
     def known(parts: Column) -> Column:
         def at(s: Column, i: Column) -> Column:
             spans = [s, *(F.array_join(F.slice(parts, i + 1, n), " ") for n in range(2, MOST_PARTS + 1))]
+            spans += [F.regexp_replace(x, *NAMED) for x in spans[:4]]
             name = F.when(F.substring_index(s, " ", 2).isin(begins), F.coalesce(*(F.when(x.isin(list(names)), x) for x in spans)))
             return F.struct(i.alias("at"), bound(name, lambda x: F.when(x.isNotNull(), table[x])).alias("id"))
         return F.filter(F.transform(parts, at), lambda x: x["id"].isNotNull())

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.llm.common import bound, read_table, rows_without, saved
+from auditlake.llm.common import bound, free_name, read_table, rows_without, saved
 
 SPACE = " \t\n\x0b\f\r"
 REPEAT_WORDS = 8
@@ -139,10 +139,11 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that the quality rules reject. Each row is judged by its own text, whatever its id."""
-    rows = docs.withColumn("row_id", F.xxhash64("doc_id", "text", _group("source")))
-    judged = quality_verdicts(rows.select(F.col("row_id").alias("doc_id"), "text", "lang", "source"))
-    rejected = saved(judged.where("not kept").select(F.col("doc_id").alias("row_id")).distinct(), "rejected")
-    return rows_without(rows, rejected, "row_id").select(docs.columns)
+    name = free_name(docs, "row_id")
+    rows = docs.withColumn(name, F.xxhash64("doc_id", "text", _group("source")))
+    judged = quality_verdicts(rows.select(F.col(name).alias("doc_id"), "text", "lang", "source"))
+    rejected = saved(judged.where("not kept").select(F.col("doc_id").alias(name)).distinct(), "rejected")
+    return rows_without(rows, rejected, name).select(docs.columns)
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

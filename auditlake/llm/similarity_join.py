@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from auditlake.llm.common import discard, read_table, rows_with, rows_without, saved, summed, with_row_ids
+from auditlake.llm.common import discard, free_name, read_table, rows_with, rows_without, saved, summed, with_row_ids
 from auditlake.llm.components import connected_components
 from auditlake.llm.words import gram_hashes, mix, word_hashes
 
@@ -289,9 +289,11 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_near_copies(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
     """``docs`` with one row of each group of near copies: the one with the smallest id. Of equal rows, one stays."""
-    rows = with_row_ids(docs)
-    copies = saved(similar_documents(rows, percent, words, "row_id").where("component_id != row_id").select("row_id").distinct(), "near-copies")
-    kept = rows_without(rows, copies, "row_id")
-    repeated = saved(kept.groupBy("row_id").count().where("count > 1").select("row_id"), "repeated-rows")
-    once = rows_with(kept, repeated, "row_id").dropDuplicates(["row_id"])
-    return rows_without(kept, repeated, "row_id").unionByName(once).select(docs.columns)
+    name = free_name(docs, "row_id")
+    rows = with_row_ids(docs, name)
+    groups = similar_documents(rows.select(F.col(name).alias("id"), "text"), percent, words, "id")
+    copies = saved(groups.where("component_id != id").select(F.col("id").alias(name)).distinct(), "near-copies")
+    kept = rows_without(rows, copies, name)
+    repeated = saved(kept.groupBy(name).agg(F.count("*").alias("times")).where("times > 1").select(name), "repeated-rows")
+    once = rows_with(kept, repeated, name).dropDuplicates([name])
+    return rows_without(kept, repeated, name).unionByName(once).select(docs.columns)

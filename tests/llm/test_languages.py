@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import random
+import re
+import time
+
 import os
 
 from pyspark.sql import functions as F
 
-from auditlake.llm.languages import page_languages
+from auditlake.llm.languages import visible, page_languages
 
 
 def test_accuracy_on_pages_made_from_documents(spark):
@@ -31,3 +35,17 @@ def test_surroundings_decide_without_text(spark):
     assert all(0 < r.probability <= 1 for r in got.values())
     assert page_languages(pages.limit(0), docs).collect() == []
     assert {r.language for r in page_languages(pages, docs.limit(0)).collect()} == {None}
+
+
+def test_visible_text_equals_a_pattern_and_takes_unclosed_tags(spark):
+    """Pages made up of pieces of markup, closed or not."""
+    pattern = re.compile(rb"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&[a-z#0-9]+;", re.S | re.I)
+    rng = random.Random(3)
+    pieces = [b"<script ", b"<SCRIPT>", b"</script >", b"<style>", b"</style>", b"<!--", b"-->", b"<", b">", b"<p>", b"&amp;", b"&x ", b"text ", b"\n", b"scripts"]
+    for _ in range(3000):
+        page = b"".join(rng.choices(pieces, k=rng.randint(0, 12)))
+        assert visible(page) == pattern.sub(b" ", page), page
+    began = time.monotonic()
+    for piece in (b"<script ", b"<style>", b"<!--", b"<"):
+        visible(piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - began < 20

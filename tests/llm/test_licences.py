@@ -56,3 +56,12 @@ def test_every_rule_in_wrapped_lines_and_source_comments(spark):
             want[10 * n + k] = [name]
     got = licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.licences for r in got} == want
+
+
+def test_sentences_with_names_of_holders_and_further_notices(spark):
+    s = SENTENCES
+    named = s["bsd-endorse"].replace("of the copyright holder", "of Example Inc.")  # a made-up company
+    texts = {1: (f"{s['bsd-grant']}:\n\n* {s['bsd-source']}.\n* {named}.", "BSD-3-Clause"), 2: ("This project is licensed under the MIT License.", "MIT"),
+             3: ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0")}
+    got = licences(spark.createDataFrame([(i, t) for i, (t, _) in texts.items()], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.licences for r in got} == {i: [want] for i, (_, want) in texts.items()}
