@@ -92,3 +92,30 @@ def team_budget_overruns(requests: DataFrame, device_teams: DataFrame, teams: Da
         F.coalesce(F.col("_all") - F.col("_over._requests"), F.lit(0)).alias("late_requests"),
         F.coalesce(F.col("spend_micros") - F.col("_over._spend"), F.lit(0)).alias("late_spend_micros"),
     )
+
+
+def model_outages(requests: DataFrame) -> DataFrame:
+    """Per model: runs of failed requests, of at least two sessions, with no success between them.
+
+    A request fails without a status, with 408, 429 or one from 500 on. Others
+    from 400 on are the client's own errors and don't count. All requests
+    between two successes have the same number of successes before them, and so has the one that ends
+    the outage. Successes are counted per hour first, so that a busy model is never put in order as a whole.
+    """
+    once = requests.select("attempt_id", "received_at", "model", "session_id", "status_code").dropDuplicates(["attempt_id"])
+    down = F.coalesce(F.col("status_code").isin(408, 429) | (F.col("status_code") >= 500), F.lit(True))
+    judged = once.withColumn("down", down).where("down or status_code < 400").withColumn("hour", _time_text(13))
+    successes = F.count_if(~F.col("down"))
+    earlier = Window.partitionBy("model").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = judged.groupBy("model", "hour").agg(successes.alias("_successes")).select(
+        "model", "hour", F.coalesce(F.sum("_successes").over(earlier), F.lit(0)).alias("_before"))
+    in_hour = Window.partitionBy("model", "hour").orderBy("received_at", "attempt_id").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = judged.withColumn("_successes", successes.over(in_hour)).join(hours, ["model", "hour"]).withColumn(
+        "_stretch", F.col("_before") + F.col("_successes"))
+    failed = F.when(F.col("down"), F.struct("received_at", "attempt_id"))
+    return stretches.groupBy("model", "_stretch").agg(
+        F.min(failed).alias("_first"), F.max(failed).alias("_last"), F.min(F.when(~F.col("down"), F.col("received_at"))).alias("recovered_at"),
+        F.count_if("down").alias("failed"), F.count_distinct(F.when(F.col("down") & _present("session_id"), F.col("session_id"))).alias("sessions"),
+    ).where("sessions > 1").select(
+        F.col("_first.attempt_id").alias("first_attempt_id"), "model", F.col("_first.received_at").alias("first_at"),
+        F.col("_last.received_at").alias("last_at"), "recovered_at", "failed", "sessions")

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.operators import extract, feed, ingest, lifecycle, reports
+from auditlake.operators import extract, feed, history, ingest, lifecycle, reports
 from auditlake.plans.workspace import Tables, work_dir
 from auditlake.sources import tables
 from auditlake.sources.schemas import LOG_COLUMNS
@@ -146,6 +146,13 @@ def merge_items_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.merge_snapshot(Tables(spark, data_dir).change_records())
 
 
+def item_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every item of the keyed call table, with the time it held."""
+    root = work_dir(spark, "item-history")
+    history.extend_history(Tables(spark, data_dir).change_records(), root)
+    return history.read_history(spark, root)
+
+
 def team_spend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly spend of the current calls per team, with the team budget."""
     t = Tables(spark, data_dir)

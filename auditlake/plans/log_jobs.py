@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions import dates, transcripts
-from auditlake.operators import enrich, ingest, lifecycle, reports, requests, rows, saved_searches, search
+from auditlake.operators import calls, enrich, erasure, feed, ingest, lifecycle, reports, requests, rows, saved_searches, search
 from auditlake.operators.drift import extraction_drift
 from auditlake.plans.workspace import Tables, work_dir
 from auditlake.sources import tables
@@ -31,6 +31,7 @@ MARCH = search.SearchRequest(start_date="2026-03-01", end_date="2026-04-01", pag
 MARCH_CURSOR = ("2026-03-20 12:00:00.000000", "chatcmpl-")
 FEBRUARY = search.SearchRequest(start_date="2026-02-01", end_date="2026-03-01", page_size=200)
 LOOKUP_ID = "chatcmpl-00000120-0000-0000-4eb9-07e5dfc58158"
+LEAVING_TEAM = "3f1c9a70-0d4e-4b7a-9c1e-5a7b2d0c0007"
 RETENTION_AS_OF = "2026-04-15"
 LAST_WEEK = search.SearchRequest.last_week(_dt.date(2026, 4, 4))
 
@@ -220,14 +221,53 @@ def team_budget_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.team_budget_overruns(t.gateway_requests(), t.device_teams(), t.teams())
 
 
-def unified_call_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Migrated history and freshly ingested feed, side by side in one table."""
+def model_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each model failed for several sessions in a row, and when it recovered."""
+    return requests.model_outages(Tables(spark, data_dir).gateway_requests())
+
+
+def _all_calls(t: Tables, *columns: str) -> DataFrame:
+    """Item columns of all rows that the unified log holds, read from its sources without writing it."""
+    ingested, _ = feed.split_valid(feed.keep_upserts(t.change_records()))
+    stored = [F.col(f"raw_{c}" if f"raw_{c}" in LOG_COLUMNS else c).alias(c) for c in columns]
+    return t.audit_log().select(*stored).union(feed.decode_items(ingested, keep=()).select(*columns))
+
+
+def calls_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls that started in each hour, and the most that ran at once."""
+    return calls.calls_in_flight(_all_calls(Tables(spark, data_dir), "id", "start_time", "end_time"))
+
+
+def call_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charges of every logged call beside the spend it carries, and charges without a logged call."""
+    t = Tables(spark, data_dir)
+    return calls.call_costs(_all_calls(t, "id", "start_time"), t.call_charges(), t.change_records())
+
+
+def tool_result_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each tool that agents ran failed or never answered."""
+    return calls.tool_result_errors(_all_calls(Tables(spark, data_dir), "messages"))
+
+
+def write_unified_log(spark: SparkSession, data_dir: str) -> str:
+    """Write the migrated history and the freshly ingested feed side by side; returns the folder."""
     t = Tables(spark, data_dir)
     root = work_dir(spark, "unified")
     migrated = lifecycle.migrate_legacy_log(t.audit_log()).withColumn(ingest.RUN_COLUMN, F.lit("history"))
     tables.write_audit_log(migrated, ingest.log_dir(root), mode="append", extra_partitions=(ingest.RUN_COLUMN,))
     ingest.ingest_batch(t.change_records(), root, ingest.DEFAULT_FALLBACK_DATE, run="feed")
-    return ingest.read_log(spark, root)
+    return root
+
+
+def unified_call_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrated history and freshly ingested feed in one table."""
+    return ingest.read_log(spark, write_unified_log(spark, data_dir))
+
+
+def erase_team_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the calls of a team's devices from the unified log; returns what each day kept and lost."""
+    root = write_unified_log(spark, data_dir)
+    return erasure.erase_devices(spark, ingest.log_dir(root), erasure.devices_of(Tables(spark, data_dir).device_teams(), LEAVING_TEAM))
 
 
 def latest_unified_calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,9 @@ class Tables:
     def gateway_requests(self) -> DataFrame:
         return tables.read_gateway_requests(self.spark, self.path("gateway_requests"))
 
+    def call_charges(self) -> DataFrame:
+        return tables.read_call_charges(self.spark, self.path("call_charges"))
+
     def feed_glob(self) -> str:
         """The change feed as a stream source path."""
         return self.stream_source("change_records")

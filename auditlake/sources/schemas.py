@@ -140,6 +140,15 @@ TRIGGER_EVENTS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# What calls were charged, corrections included.
+CALL_CHARGES = T.StructType([
+    T.StructField("charge_id", T.LongType()),
+    T.StructField("charged_at", T.TimestampNTZType()),
+    T.StructField("call_id", T.StringType()),
+    T.StructField("start_time", T.StringType()),
+    T.StructField("amount_micros", T.LongType()),
+])
+
 # Filled by the JSON reader with a text that doesn't parse.
 CORRUPT_COLUMN = "_corrupt_record"
 

@@ -75,6 +75,10 @@ def read_gateway_requests(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, S.GATEWAY_REQUESTS)
 
 
+def read_call_charges(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, path, S.CALL_CHARGES)
+
+
 def envelope_records(envelopes: DataFrame, body: str) -> DataFrame:
     """The change records in the JSON envelopes ``{"Records": [...]}`` of a text column.
 

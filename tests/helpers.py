@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "change_records", "audit_log", "reject_log", "model_catalog", "model_aliases",
-    "teams", "device_teams", "search_requests",
+    "teams", "device_teams", "search_requests", "gateway_requests", "call_charges",
 ]
 
 
