@@ -80,6 +80,11 @@ def expire_items(snapshot: DataFrame, as_of: _dt.datetime | int) -> DataFrame:
     return snapshot.where(F.col("ttl").isNull() | (F.col("ttl") > F.lit(cutoff)))
 
 
+def has_expired(ttl: Column, clock: Column) -> Column:
+    """Whether ``clock``, a UTC time without a zone, has reached ``ttl`` in Unix seconds; false without either."""
+    return F.coalesce(F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), clock) >= ttl, F.lit(False))
+
+
 def ttl_date(ttl: Column) -> Column:
     """UTC calendar date of a Unix-seconds instant, independent of the session zone."""
     day = ((ttl - F.pmod(ttl, F.lit(_DAY_SECONDS))) / _DAY_SECONDS).cast("long")

@@ -62,3 +62,11 @@ def stream_live_usage_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.run_to_end(jobs.live_usage_stream(spark, source, out, os.path.join(root, "_checkpoint")))
     latest = jobs.read_latest(spark, out, ["model"], "model string, calls long, total_tokens long")
     return latest.where(F.col("calls") > 0)
+
+
+def stream_item_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items of the keyed call table that expired or were removed, as logged by the stream that keeps the live ones."""
+    root = work_dir(spark, "item-expiry")
+    source = Tables(spark, data_dir).feed_glob()
+    jobs.run_to_end(jobs.item_expiry_stream(spark, source, root, os.path.join(root, "_checkpoint")))
+    return jobs.read_gone_items(spark, root)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from auditlake.functions import text
-from auditlake.operators import feed, ingest
+from auditlake.operators import feed, ingest, lifecycle
 from auditlake.sources import schemas as S
 
 BATCH_COLUMN = "batch"
@@ -202,3 +202,76 @@ def live_usage_stream(spark: SparkSession, source: str, out: str, checkpoint: st
         F.sum("calls").cast("long").alias("calls"), F.sum("total_tokens").cast("long").alias("total_tokens")
     )
     return _start(totals, checkpoint, _keyed_updates_sink(spark, out), mode="update", trigger=trigger)
+
+
+_ITEM_SCHEMA = "id string, start_time string, ttl long, removed_at timestamp_ntz"
+_CLOCK_SCHEMA = f"clock timestamp_ntz, {BATCH_COLUMN} long"
+
+
+def _stored_or_empty(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(folder) if ingest._exists(spark, folder) else spark.createDataFrame([], schema)
+
+
+def _live_folder(root: str, batch_id: int) -> str:
+    # Each micro-batch reads what the one before wrote, and replaces what that one read.
+    return os.path.join(root, "live", str(batch_id % 2))
+
+
+def _last_batch(spark: SparkSession, root: str, before: int | None = None):
+    """The row ``(clock, batch)`` of the newest finished micro-batch, or None."""
+    clocks = _stored_or_empty(spark, os.path.join(root, "clock"), _CLOCK_SCHEMA)
+    return (clocks if before is None else clocks.where(F.col(BATCH_COLUMN) < before)).orderBy(F.desc(BATCH_COLUMN)).first()
+
+
+def item_expiry_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
+                       trigger: dict | None = None, max_files_per_trigger: int | None = None):
+    """Keep the live items of the keyed call table under ``root``, and log those that leave it.
+
+    The clock is the latest arrival of any record so far. The stream's state
+    has each key's newest item and event, so records may come late and more than once. Every
+    micro-batch applies the keys that changed to the live items, then moves out
+    all whose ``ttl`` the clock has reached, whether or not a record of theirs came.
+    """
+    stream = read_feed_stream(spark, source, max_files_per_trigger)
+    keyed = (F.coalesce(F.col("keys.id.S"), F.lit("")) != "") & F.col("keys.startTime.S").isNotNull()
+    upsert = F.col("event_name").isin(*feed.UPSERT_EVENTS)
+    # Records without a key share one group, as they move the clock too.
+    newest = stream.groupBy(F.when(keyed, F.col("keys.id.S")).alias("id"), F.when(keyed, F.col("keys.startTime.S")).alias("start_time")).agg(
+        F.max(F.when(upsert, F.struct("seq", feed.attribute_long("ttl").alias("ttl")))).alias("item"),
+        F.max(F.struct("seq", F.when(~upsert, F.col("approx_arrival")).alias("removed_at"))).alias("event"),
+        F.max("approx_arrival").alias("seen"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            before = _last_batch(spark, root, batch_id)
+            times = [t for t in (batch.agg(F.max("seen")).first()[0], before and before.clock) if t]
+            clock = max(times) if times else None
+            live = _stored_or_empty(spark, _live_folder(root, before[BATCH_COLUMN]), _ITEM_SCHEMA) if before else spark.createDataFrame([], _ITEM_SCHEMA)
+            changed = batch.where("id is not null").select("id", "start_time", "item.ttl", "event.removed_at")
+            items = live.join(changed, ["id", "start_time"], "left_anti").unionByName(changed)
+            alive = F.col("removed_at").isNull() & ~lifecycle.has_expired(F.col("ttl"), F.lit(clock).cast("timestamp_ntz"))
+            _replace_partitions(items.where(~alive).withColumn(BATCH_COLUMN, F.lit(int(batch_id))), os.path.join(root, "left"), BATCH_COLUMN)
+            items.where(alive).write.mode("overwrite").parquet(_live_folder(root, batch_id))
+            done = spark.createDataFrame([(clock, int(batch_id))], _CLOCK_SCHEMA)
+            _replace_partitions(done, os.path.join(root, "clock"), BATCH_COLUMN)
+        finally:
+            batch.unpersist()
+
+    return _start(newest, checkpoint, apply, mode="update", trigger=trigger)
+
+
+def read_live_items(spark: SparkSession, root: str) -> DataFrame:
+    """``(id, start_time, ttl)`` of the items that are live after the newest micro-batch."""
+    last = _last_batch(spark, root)
+    live = _stored_or_empty(spark, _live_folder(root, last[BATCH_COLUMN]), _ITEM_SCHEMA) if last else spark.createDataFrame([], _ITEM_SCHEMA)
+    return live.drop("removed_at")
+
+
+def read_gone_items(spark: SparkSession, root: str) -> DataFrame:
+    """Items that have left the live ones and not come back: whether their time has passed, and when they were removed."""
+    last = _last_batch(spark, root)
+    gone = read_latest(spark, os.path.join(root, "left"), ["id", "start_time"], _ITEM_SCHEMA)
+    clock = F.lit(last and last.clock).cast("timestamp_ntz")
+    return gone.join(read_live_items(spark, root), ["id", "start_time"], "left_anti").select(
+        "id", "start_time", "ttl", lifecycle.has_expired(F.col("ttl"), clock).alias("expired"), "removed_at")
