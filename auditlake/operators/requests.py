@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from auditlake.functions import literals
 from auditlake.operators import enrich
+from auditlake.operators.sizing import broadcast_if_small
 
 # Seconds after which the same request counts as a new one instead of a retry.
 RETRY_GAP_SECONDS = 300
@@ -55,7 +56,8 @@ def session_replays(requests: DataFrame, gap_seconds: int = RETRY_GAP_SECONDS) -
     hourly = _joined_loops(single, ["session_id", "_messages", "_hour"], gap_seconds)
     loops = _joined_loops(hourly, ["session_id", "_messages"], gap_seconds).where(F.col("attempts") > 1)
     texts = sent.select(F.col("attempt_id").alias("first_attempt_id"), "messages")
-    with_text = loops.join(texts, "first_attempt_id").dropDuplicates(["first_attempt_id"])
+    # Loops are few and short, so they go to the texts instead of the other way round.
+    with_text = broadcast_if_small(loops.checkpoint()).join(texts, "first_attempt_id").dropDuplicates(["first_attempt_id"])
     return with_text.select("first_attempt_id", "session_id", "first_at", "last_at", "attempts", "failed",
                             literals.decode_messages(F.col("messages"))["user_message_preview"].alias("user_text"))
 

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from auditlake.operators.sizing import BROADCAST_MAX_ROWS
+
 
 def fingerprint(df: DataFrame, cols: Sequence[str] | None = None) -> Column:
     """A 128-bit fingerprint of a whole row: two independent 64-bit hashes.
@@ -43,6 +45,21 @@ def distinct_rows(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     return marked.dropDuplicates(["_fp", *keep]).drop("_fp")
 
 
+def distinct_texts(df: DataFrame, max_repeated: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The distinct rows of ``df``, whose long texts stay where they are unless a row occurs more than once.
+
+    Repeated rows are found by their fingerprints. Where more than ``max_repeated``
+    rows are repeated, all rows are shuffled once instead.
+    """
+    marked = df.withColumn("_fp", fingerprint(df))
+    repeated = marked.groupBy("_fp").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("_fp").limit(max_repeated + 1).checkpoint()
+    if repeated.count() > max_repeated:
+        return df.distinct()
+    single = marked.join(F.broadcast(repeated), "_fp", "left_anti")
+    copies = marked.join(F.broadcast(repeated), "_fp", "left_semi").dropDuplicates(["_fp"])
+    return single.union(copies).drop("_fp")
+
+
 def latest_versions(df: DataFrame, keys: Sequence[str] = ("id", "start_time"),
                     order: Sequence[str] = ("end_time",),
                     cols: Sequence[str] | None = None) -> DataFrame:

@@ -200,13 +200,13 @@ def saved_search_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every part of every request message, whole, to search beyond the previews."""
-    texts = _log(spark, data_dir).select("id", "start_time", "raw_messages").distinct()
+    texts = rows.distinct_texts(_log(spark, data_dir).select("id", "start_time", "raw_messages"))
     return texts.select("id", "start_time", F.inline(transcripts.message_parts("raw_messages")))
 
 
 def tool_call_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tool call the models asked for, with its full arguments."""
-    texts = _log(spark, data_dir).select("id", "start_time", "raw_response").distinct()
+    texts = rows.distinct_texts(_log(spark, data_dir).select("id", "start_time", "raw_response"))
     return texts.select("id", "start_time", F.inline(transcripts.tool_calls("raw_response")))
 
 

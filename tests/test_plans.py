@@ -13,7 +13,9 @@ import io
 import os
 import re
 
-from auditlake.operators import ingest, search
+import pytest
+
+from auditlake.operators import ingest, rows, search
 from auditlake.plans import log_jobs
 from auditlake.plans.workspace import Tables
 
@@ -65,3 +67,15 @@ def test_daily_usage_aggregates_map_side(spark, sf001):
     plan = plan_text(log_jobs.daily_usage_by_model(spark, sf001))
     assert "partial_count" in plan and "partial_sum" in plan
     assert "partial_max" in plan
+
+
+@pytest.mark.parametrize("max_repeated", [200_000, 0])
+def test_only_repeated_texts_are_shuffled(spark, odd, max_repeated):
+    texts = Tables(spark, odd).audit_log().select("id", "start_time", "raw_messages")
+    once = rows.distinct_texts(texts, max_repeated)
+    assert sorted(map(repr, once.collect())) == sorted(map(repr, texts.distinct().collect()))
+    assert once.count() < texts.count()
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    # The rows that occur once are a branch without an exchange of its own.
+    assert ("LeftAnti" in plan) == bool(max_repeated)
+    assert "SortMergeJoin" not in plan
