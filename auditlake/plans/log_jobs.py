@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions import dates, transcripts
-from auditlake.operators import calls, enrich, erasure, feed, ingest, lifecycle, reports, requests, rows, saved_searches, search
+from auditlake.operators import calls, enrich, erasure, feed, ingest, lifecycle, reports, requests, rows, saved_searches, search, threads
 from auditlake.operators.drift import extraction_drift
 from auditlake.plans.workspace import Tables, work_dir
 from auditlake.sources import tables
@@ -226,6 +226,11 @@ def model_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.model_outages(Tables(spark, data_dir).gateway_requests())
 
 
+def conversation_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which earlier request each request continues, and where its conversation began."""
+    return threads.conversation_threads(Tables(spark, data_dir).gateway_requests())
+
+
 def _all_calls(t: Tables, *columns: str) -> DataFrame:
     """Item columns of all rows that the unified log holds, read from its sources without writing it."""
     ingested, _ = feed.split_valid(feed.keep_upserts(t.change_records()))
