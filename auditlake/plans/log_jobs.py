@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions import dates, transcripts
-from auditlake.operators import calls, enrich, erasure, feed, ingest, lifecycle, reports, requests, rows, saved_searches, search, threads
+from auditlake.operators import (
+    calls, enrich, erasure, feed, ingest, keyword_index, layout, lifecycle, reports, requests, rows, saved_searches, search, threads,
+)
 from auditlake.operators.drift import extraction_drift
 from auditlake.plans.workspace import Tables, work_dir
 from auditlake.sources import tables
@@ -33,6 +35,7 @@ FEBRUARY = search.SearchRequest(start_date="2026-02-01", end_date="2026-03-01",
 LOOKUP_ID = "chatcmpl-00000120-0000-0000-4eb9-07e5dfc58158"
 LEAVING_TEAM = "3f1c9a70-0d4e-4b7a-9c1e-5a7b2d0c0007"
 RETENTION_AS_OF = "2026-04-15"
+SHARED_RUNNER = search.SearchRequest(start_date="2026-01-01", end_date="2026-05-01", device_id="ci-runner-shared-0001", page_size=200)
 LAST_WEEK = search.SearchRequest.last_week(_dt.date(2026, 4, 4))
 
 
@@ -290,6 +293,20 @@ def unified_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.page_texts(unified_call_log(spark, data_dir), FLAGSHIP, prune_partitions=True)
 
 
+def search_clustered_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest calls of a device that many clients share, from the unified log rewritten to keep each device in few files."""
+    root = work_dir(spark, "clustered")
+    layout.write_clustered(unified_call_log(spark, data_dir), ingest.log_dir(root))
+    return search.search(ingest.read_log(spark, root), SHARED_RUNNER, prune_partitions=True)
+
+
+def search_indexed_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword search over March of the unified log; an index of its previews tells which files may match."""
+    log, index = unified_call_log(spark, data_dir), work_dir(spark, "keyword-index")
+    keyword_index.index_files(log, index)
+    return keyword_index.indexed_search(log, index, MONTH_KEYWORD, prune_partitions=True)
+
+
 def retention_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     logs = lifecycle.partition_ages(t.audit_log(), "logs", RETENTION_AS_OF)

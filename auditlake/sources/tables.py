@@ -113,12 +113,12 @@ def read_trigger_events(spark: SparkSession, path: str, streaming: bool = False,
 
 
 def write_audit_log(df: DataFrame, root: str, fmt: str = "parquet", mode: str = "append",
-                    extra_partitions: tuple[str, ...] = ()) -> None:
+                    extra_partitions: tuple[str, ...] = (), lookup_columns: tuple[str, ...] = ("id",)) -> None:
     """Append log rows under ``root/year=/month=/day=`` (no rows, no files).
 
     With ``mode="overwrite"`` and extra partition levels (a run or batch
     marker), only the partitions this write produces are replaced, which is
-    what makes a repeated run idempotent.
+    what makes a repeated run idempotent. Parquet files get Bloom filters of the ``lookup_columns``.
     """
     cols = [*S.LOG_COLUMNS, *extra_partitions]
     parts = [*S.PARTITION_COLUMNS, *extra_partitions]
@@ -130,7 +130,7 @@ def write_audit_log(df: DataFrame, root: str, fmt: str = "parquet", mode: str =
     if fmt == "json":
         writer = writer.option("ignoreNullFields", "false")
     if fmt == "parquet":  # random ids span the same range in every file, so only a Bloom filter can rule a file out
-        writer = writer.options(**{"parquet.bloom.filter.enabled#id": "true", "parquet.bloom.filter.adaptive.enabled": "true"})
+        writer = writer.options(**{f"parquet.bloom.filter.enabled#{c}": "true" for c in lookup_columns}, **{"parquet.bloom.filter.adaptive.enabled": "true"})
     writer.save(root)
 
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditlake.functions import dates
-from auditlake.operators import search
+from auditlake.operators import keyword_index, layout, search
 from auditlake.plans import log_jobs
+from auditlake.sources import tables
 from tests.helpers import assert_same, spark_rows
 
 
@@ -82,3 +83,34 @@ def test_raw_texts_come_from_the_files_of_the_page(spark, unified, scratch):
     unified.where("month = '02'").coalesce(1).write.parquet(folder)
     copied = spark.read.schema(unified.schema).parquet(folder)
     assert_same(spark_rows(search.page_texts(copied, request)), spark_rows(full), "texts of another folder")
+
+
+def test_clustered_days_keep_a_device_in_few_files(spark, unified, scratch):
+    busy = unified.withColumns({"year": F.lit("2026"), "month": F.lit("03"), "day": F.lit("01")})  # all rows in one day
+    layout.write_clustered(busy, scratch, rows_per_file=40)
+    log = tables.read_audit_log(spark, scratch)
+    assert len(log.inputFiles()) >= busy.count() // 40
+    columns = [c for c in busy.columns if c not in ("tool_call_names",)]
+    assert_same(spark_rows(log, columns), spark_rows(busy, columns), "rows")
+    for column, most in (("device_id", 0.5), ("session_id", 0.5), ("model", 0.7)):
+        values = [r[0] for r in busy.where(f"{column} != ''").groupBy(column).count().orderBy("count", column).select(column).collect()]
+        read = [scan_metrics(log.where(F.col(column) == value).select("id", column))["numOutputRows"] for value in values[::max(1, len(values) // 4)]]
+        assert sum(read) / len(read) < most * busy.count(), column
+
+
+def test_keyword_index_rules_files_out(spark, unified, scratch):
+    folder, index = os.path.join(scratch, "a log"), os.path.join(scratch, "index")
+    tables.write_audit_log(unified.where("month = '03' and day < '20'"), folder)
+    keyword_index.index_files(tables.read_audit_log(spark, folder), index)
+    tables.write_audit_log(unified.where("month = '03' and day >= '20'"), folder)  # not in the index
+    log = tables.read_audit_log(spark, folder)
+    text = log.where("length(response_preview) > 60 and day < '20'").orderBy("id").first().response_preview
+    keywords = [text[20:50], text[10:20].upper() + "%" + text[30:45], "Don't", "e_", "%", "no such words", "\u03a3\u0130", text[5:9] + "_" + text[10:14]]
+    for literal in (False, True):
+        for keyword in keywords:
+            request = search.SearchRequest("2026-03-01", "2026-04-01", keyword=keyword, page_size=200, literal_keyword=literal)
+            want = search.search(log, request)
+            assert_same(spark_rows(keyword_index.indexed_search(log, index, request)), spark_rows(want), keyword)
+    rare = search.SearchRequest("2026-03-01", "2026-04-01", keyword="no such words")
+    unknown = len(tables.read_audit_log(spark, folder).where("day >= '20'").select("day").distinct().collect())
+    assert unknown <= scan_metrics(keyword_index.indexed_search(log, index, rare))["numFiles"] < len(log.inputFiles())
