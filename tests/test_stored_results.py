@@ -84,3 +84,20 @@ def test_rejects_that_are_not_json_have_no_id(spark, scratch):
         f"{scratch}/reject_log.parquet")
     (row,) = log_jobs.reject_log_summary(spark, scratch).collect()
     assert (row.rejects, row.with_id, row.models) == (len(records), 1, 1)
+
+
+def _requests_without_a_day(spark):
+    """A valid request for two days, and made-up ones whose days are blank, missing or no dates."""
+    submitted = dt.datetime(2026, 4, 9, 8)
+    asked = [(1, "2026-02-01", "2026-02-03"), (2, "", "2026-02-03"), (3, "2026-02-01", " "), (4, None, "2026-02-03"), (5, "2026-02-30", "soon")]
+    return spark.createDataFrame([{"request_id": n, "submitted_at": submitted, "start_date": a, "end_date": b} for n, a, b in asked], tables.S.SEARCH_REQUESTS)
+
+
+def _log_of_three_days(spark):
+    times = [f"2026-02-0{day} 10:00:00.000000" for day in (1, 2, 3)]
+    return spark.createDataFrame([{"id": f"call-{t[9]}", "start_time": t, "end_time": t, "model": "m", "total_tokens": 1} for t in times], tables.S.AUDIT_LOG)
+
+
+def test_requests_without_a_day_leave_the_others_alone(spark):
+    pages = saved_searches.run_saved_searches(_requests_without_a_day(spark), _log_of_three_days(spark))
+    assert sorted((r.request_id, r["rank"], r.id) for r in pages.collect()) == [(1, 1, "call-2"), (1, 2, "call-1")]
