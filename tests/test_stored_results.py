@@ -101,3 +101,8 @@ def _log_of_three_days(spark):
 def test_requests_without_a_day_leave_the_others_alone(spark):
     pages = saved_searches.run_saved_searches(_requests_without_a_day(spark), _log_of_three_days(spark))
     assert sorted((r.request_id, r["rank"], r.id) for r in pages.collect()) == [(1, 1, "call-2"), (1, 2, "call-1")]
+
+
+def test_results_are_stored_though_other_requests_have_no_day(spark, scratch):
+    stored = saved_searches.store_results(_requests_without_a_day(spark), _log_of_three_days(spark), scratch + "/results")
+    assert [tuple(r) for r in stored.collect()] == [(1, dt.date(2026, 4, 9), 2)]
