@@ -252,7 +252,7 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES, id_column: str = "
     else is; spans can overlap. ``version`` is a hash of the text, for rows that share an id; these don't
     count as smaller than each other. Null and short texts and rows with a null id have no spans.
 
-    The table of shared anchors has a fixed size. In a corpus with more of them than it can tell apart,
+    The table of shared anchors grows with the corpus up to a limit. In a corpus with more of them than it can tell apart,
     more pieces are sorted, up to all of the text, and the result stays the same.
     """
     if least < GRAM_BYTES + 8:

@@ -82,3 +82,20 @@ def test_suffix_groups_are_those_of_equal_strings():
     for s in starts.tolist():
         want.setdefault(text[s:s + 40].tobytes(), []).append(s)
     assert {g for g in groups if len(g) > 1} == {tuple(g) for g in want.values() if len(g) > 1}
+
+
+def test_the_table_of_shared_hashes_grows_with_the_texts(spark):
+    # Made-up hashes: the first ones are those of all texts, the others of one text each.
+    hashes = np.random.default_rng(5).integers(0, 1 << 63, 4000, dtype=np.uint64) * np.uint64(2)
+
+    def marks_of(column):
+        for i, text in enumerate(column.to_pylist()):
+            own = np.concatenate((hashes[:1000], hashes[1000 * (1 + int(text)):1000 * (2 + int(text))]))
+            yield own, np.full(len(own), i)
+
+    texts = spark.createDataFrame([(str(i),) for i in range(3)], "text string").coalesce(1)
+    for size in (1 << 20, 1 << 33):
+        shared, hot = shared_marks.shared_marks(texts, marks_of, size)
+        assert 8 * shared.size >= size / 16 and not hot.any()
+        passed = shared_marks.in_table(shared, hashes)
+        assert passed[:1000].all() and passed[1000:].sum() < 10
