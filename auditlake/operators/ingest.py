@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from auditlake.functions import dates
 from auditlake.operators import extract, feed
@@ -32,6 +33,7 @@ from auditlake.sources.schemas import LOG_COLUMNS, PARTITION_COLUMNS
 
 DEFAULT_FALLBACK_DATE = "2026-05-01"
 RUN_COLUMN = "run"
+ARRIVAL_COLUMN = "arrival_day"
 
 
 @dataclass(frozen=True)
@@ -188,6 +190,16 @@ def read_ledger(spark, root: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir(root))
 
 
+def file_by_arrival(changes: DataFrame, path: str) -> DataFrame:
+    """``changes`` written to a folder for each arrival day, with that day as ``arrival_day``, so that a day's ingest reads no other.
+
+    Takes one pass over the feed, without a shuffle.
+    """
+    changes.withColumn(ARRIVAL_COLUMN, _arrival_date()).write.partitionBy(ARRIVAL_COLUMN).parquet(path)
+    schema = T.StructType([*changes.schema, T.StructField(ARRIVAL_COLUMN, T.StringType())])
+    return changes.sparkSession.read.schema(schema).parquet(path)
+
+
 def arrival_days(changes: DataFrame) -> list[str]:
     """Arrival days present in the feed, ascending (one value per day)."""
     return sorted(r.d for r in changes.select(_arrival_date().alias("d")).distinct().collect() if r.d != "unknown")
@@ -220,7 +232,10 @@ def ingest_arrival_day(changes: DataFrame, root: str, day: str,
 
     Each committed run of a day has a number of its own, so records that turn up later
     are added to those written before. An attempt that died is replaced by the next one.
+    Of a feed from ``file_by_arrival`` only the day's folder is read.
     """
+    if ARRIVAL_COLUMN in changes.columns:
+        changes = changes.where(F.col(ARRIVAL_COLUMN) == day).drop(ARRIVAL_COLUMN)
     start = F.lit(day).cast("timestamp_ntz")
     arrived = changes.where((F.col("approx_arrival") >= start)
                             & (F.col("approx_arrival") < start + F.expr("INTERVAL 1 DAY")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import json
 import os
 import shutil
@@ -15,7 +17,7 @@ from auditlake.operators import ingest
 from auditlake.plans import feed_jobs, stream_jobs
 from auditlake.plans.workspace import Tables
 from auditlake.sources import tables
-from auditlake.sources.schemas import IMAGE, IMAGE_ATTRIBUTES, LOG_COLUMNS
+from auditlake.sources.schemas import CHANGE_RECORDS, IMAGE, IMAGE_ATTRIBUTES, LOG_COLUMNS
 from auditlake.streaming import jobs
 from tests.helpers import assert_same, spark_rows
 
@@ -216,3 +218,17 @@ def test_trigger_events_streamed_with_two_checkpoints(spark, request, scratch, f
     assert_same(spark_rows(ingest.read_log(spark, root)), want, "two checkpoints")
     stats = spark.read.parquet(os.path.join(root, "stats")).agg(F.sum("processed"), F.sum("errors")).first()
     assert tuple(stats) == (sum(want.values()), ingest.reject_rows(changes).count())
+
+
+def test_a_day_of_a_filed_feed_reads_no_other_day(spark, scratch):
+    arrivals = [dt.datetime(2026, 4, d, h) for d in (1, 2) for h in (0, 23)]
+    start = {"startTime": {"S": "2026-04-01 10:00:00.000000"}}
+    rows = [{"seq": i, "event_name": "INSERT", "approx_arrival": a, "new_image": {"id": {"S": f"call-{i}"}, **start}} for i, a in enumerate(arrivals)]
+    changes = spark.createDataFrame(rows, T.StructType([T.StructField(f.name, f.dataType) for f in CHANGE_RECORDS]))
+    filed = ingest.file_by_arrival(changes, scratch + "/arrivals")
+    assert sorted(r.seq for r in filed.collect()) == [0, 1, 2, 3]
+    for file in glob.glob(scratch + "/arrivals/arrival_day=2026-04-01/*.parquet"):
+        with open(file, "wb") as damaged:
+            damaged.write(b"made up for this test: no Parquet file")
+    assert ingest.ingest_arrival_day(filed, scratch + "/log", "2026-04-02").processed == 2
+    assert sorted(r.id for r in ingest.read_log(spark, scratch + "/log").collect()) == ["call-2", "call-3"]
