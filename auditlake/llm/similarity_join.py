@@ -11,8 +11,8 @@ group of near copies. Each that shares enough is compared with one hub of the
 group instead, and where one is close to the hub, so are the rest. Documents
 near the same hub are then decided by their differences to the group's consensus
 alone: most are connected through the member closest to it, and the others can only link when
-they share a difference. Only documents far from several hubs in turn are
-compared pair by pair.
+they share enough differences. Only documents far from several hubs in turn are
+compared pair by pair, and of these only the ones that have most of their shingles in common with others.
 """
 
 from __future__ import annotations
@@ -22,17 +22,18 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditlake.llm.common import discard, free_name, read_table, rows_with, rows_without, saved, summed, with_row_ids
 from auditlake.llm.components import connected_components
+from auditlake.llm.shared_marks import in_table, shared_marks
 from auditlake.llm.words import gram_hashes, mix, word_hashes
 
 BUCKET_BITS = 20
 BUCKETS = 1 << BUCKET_BITS  # hash buckets of the shingle frequency estimate, whatever the size of the corpus
 LEAST_SHARED, MOST_SHARED = 12, 16  # shared prefix members that a document may ask for; fewer if it has fewer
-HUB_ROUNDS = 2
+HUB_ROUNDS = 3
 FAR = 30  # percent of the union in which a document may differ from a hub and still be close to it
 
 
@@ -147,21 +148,56 @@ def _verified(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataF
     return compared
 
 
+def _mostly_shared(texts: DataFrame, k: int, percent: int) -> DataFrame:
+    """Ids of the texts that can link with another one: ``percent`` of their shingles also occur in others.
+
+    Texts that have a passage in common, but not most of their words, go here. Without them, fewer
+    shingles of the rest are shared, so there is a second round.
+    """
+    def marks(column):
+        return ((s, np.full(len(s), i)) for i, s in enumerate(shingle_sets(column, k)))
+
+    def kept(table):
+        def run(batches):
+            for batch in batches:
+                enough = [100 * int(in_table(table.value, s).sum()) >= percent * len(s) for s in shingle_sets(batch.column(1), k)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(enough, pa.bool_()))], names=["id"])
+        return run
+
+    for _ in range(2):
+        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        table = texts.sparkSession.sparkContext.broadcast(shared_marks(texts.select("text"), marks, size)[0])
+        ids = saved(texts.mapInArrow(kept(table), "id long").distinct(), "mostly-shared")
+        texts = rows_with(texts, ids, "id")
+    return ids
+
+
+def _linkable(rows: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
+    """``rows`` of documents that can link with another one, without shingles that only one of them has.
+
+    A document with fewer than ``m`` shingles that others have goes altogether, and so does one whose whole text has too few.
+    """
+    for _ in range(3):
+        often = rows.groupBy("token").agg(F.count("*").alias("often")).where("often > 1").select("token")
+        rows = saved(rows.join(often, "token").withColumn("own", F.count("*").over(Window.partitionBy("id"))).where(F.col("own") >= _enough(percent))
+                     .select("token", "id", "n", "shared"), "shared-shingles")
+    return saved(rows_with(rows, _mostly_shared(rows_with(texts, rows.select("id").distinct(), "id"), k, percent), "id"), "linkable")
+
+
+def _enough(percent: int) -> Column:
+    """Shared prefix members that a document needs for partners of any size that can link."""
+    return F.least(F.lit(LEAST_SHARED), F.ceil(F.col("n") * percent * percent / 10_000)).cast("int")
+
+
 def _rarest(rows: DataFrame, percent: int) -> DataFrame:
     """``rows`` without the most frequent shingles of each document, as many as it can do without.
 
     Documents that share ``m`` shingles still share the rarest of them when each
-    leaves out its ``m - 1`` most frequent ones, in an order that is the same for
-    all. A document with fewer than ``m`` shingles that others have goes altogether.
+    leaves out its ``m - 1`` most frequent ones, in an order that is the same for all.
     """
-    enough = F.least(F.lit(LEAST_SHARED), F.ceil(F.col("n") * percent * percent / 10_000)).cast("int")  # for partners of any size that can link
-    for _ in range(3):
-        often = rows.groupBy("token").agg(F.count("*").alias("often")).where("often > 1")
-        rows = saved(rows.join(often, "token").withColumn("own", F.count("*").over(Window.partitionBy("id"))).where(F.col("own") >= enough)
-                     .select("token", "id", "n", "shared", "often"), "shared-shingles").drop("often")
     often = rows.groupBy("token").agg(F.count("*").alias("often"))
     order = Window.partitionBy("id").orderBy(F.desc("often"), "token")
-    return saved(rows.join(often, "token").withColumn("skipped", enough - 1).where("often > 1").withColumn("place", F.row_number().over(order))
+    return saved(rows.join(often, "token").withColumn("skipped", _enough(percent) - 1).where("often > 1").withColumn("place", F.row_number().over(order))
                  .where("place > skipped").select("token", "id", "n", "shared", "skipped"), "rare-shingles")
 
 
@@ -174,7 +210,8 @@ def _links_around_hubs(around: DataFrame, percent: int) -> list[DataFrame]:
     ``both`` being the differences they share and ``excess`` a number of each alone.
     Pairs that need no shared difference are all linked with the document
     of the least excess. The others are found by the differences they share, and
-    those of the consensus are no longer among them.
+    those of the consensus are no longer among them. Differences that a document has alone are never shared, which
+    bounds ``both``, and with it the excess that a partner may have.
     """
     differences = around.select("b", F.explode("delta").alias("token")).groupBy("b", "token").agg(F.count("*").alias("having"))
     usual = (differences.join(around.groupBy("b").agg(F.count("*").alias("members")), "b").where("2 * having > members")
@@ -199,11 +236,13 @@ def _links_around_hubs(around: DataFrame, percent: int) -> list[DataFrame]:
     spread = placed.select("a", "b", "n", "excess", "connected", "more", "less", F.explode("delta").alias("token"))
     often = spread.groupBy("b", "token").agg(F.count("*").alias("having"))
     order = Window.partitionBy("a", "b").orderBy(F.desc("having"), "token")
-    ordered = saved(spread.join(often, ["b", "token"]).withColumn("place", F.row_number().over(order))
+    shareable = F.count_if(F.col("having") > 1).over(Window.partitionBy("a", "b"))
+    ordered = saved(spread.join(often, ["b", "token"]).withColumn("place", F.row_number().over(order)).withColumn("room", scale * shareable - F.col("excess"))
                     .where("having > 1 and place >= least(more, less)"), "frequent-differences")
-    one = ordered.where("place >= more")
-    other = ordered.where("place >= less").select("b", "token", *(F.col(c).alias(f"{c}_2") for c in ("a", "n", "excess", "connected")))
-    met = (one.join(other, ["b", "token"])
+    other = ordered.where("place >= less").select("b", "token", *(F.col(c).alias(f"{c}_2") for c in ("a", "n", "excess", "connected", "room")))
+    most = other.groupBy("b", "token").agg(F.max("room_2").alias("most"))
+    one = ordered.where("place >= more").join(most, ["b", "token"]).where("excess <= most")
+    met = (one.join(other, ["b", "token"]).where("excess <= room_2 and excess_2 <= room")
            .where("(excess > excess_2 or excess = excess_2 and a < a_2) and a != a_2 and not (connected and connected_2)")
            .where(f"100 * least(n, n_2) >= {percent} * greatest(n, n_2)").select("a", "a_2", "b").distinct())
     first = centred.select("a", "b", "excess", "delta")
@@ -243,7 +282,9 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3,
 
     compared = _verified(members.limit(0).select(F.col("id").alias("a"), F.col("id").alias("b")), needed, words, percent)
     far = members
-    for _ in range(HUB_ROUNDS):
+    for step in range(HUB_ROUNDS):
+        if step == 1:  # documents that only have a passage in common would be the hubs again
+            far = _linkable(far, needed, words, percent)
         hubs = far.groupBy("token").agg(F.min(F.struct("id", "n", "shared")).alias("hub")).select(
             "token", F.col("hub.id").alias("b"), F.col("hub.n").alias("n_b"), F.col("hub.shared").alias("shared_b"))
         met = saved(far.join(hubs, "token"), "met")

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from auditlake.llm.similarity_join import similar_documents, without_near_copies
+from auditlake.llm.similarity_join import _mostly_shared, similar_documents, without_near_copies
 
 
 def shingles(text, k=3):
@@ -101,3 +101,13 @@ def test_a_large_group_of_copies_that_are_barely_linked(spark):
     want = brute_force(rows)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
     assert 1 < len({component for _, component in want.values()}) < 100
+
+
+def test_texts_with_only_a_passage_in_common_are_not_compared(spark):
+    """Made-up texts: 30 with one common half, and two copies that differ in a word."""
+    half = [f"h{i}" for i in range(60)]
+    rows = [(i, " ".join(half + [f"t{i}-{j}" for j in range(60)])) for i in range(30)]
+    copy = [f"c{i}" for i in range(100)]
+    rows += [(100, " ".join(copy)), (101, " ".join([*copy[:50], "other", *copy[51:]]))]
+    texts = spark.createDataFrame(rows, "id long, text string")
+    assert {r.id for r in _mostly_shared(texts, 5, 80).collect()} == {100, 101}
