@@ -25,10 +25,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from auditlake.llm.common import discard, free_name, read_table, rows_with, rows_without, saved, summed, with_row_ids
+from auditlake.llm.common import discard, free_name, read_table, rows_with, rows_without, saved, summed, together, with_row_ids
 from auditlake.llm.components import connected_components
 from auditlake.llm.shared_marks import in_table, shared_marks
-from auditlake.llm.words import gram_hashes, mix, word_hashes
+from auditlake.llm.words import gram_hashes, mix, words_by_text
 
 BUCKET_BITS = 20
 BUCKETS = 1 << BUCKET_BITS  # hash buckets of the shingle frequency estimate, whatever the size of the corpus
@@ -39,9 +39,7 @@ FAR = 30  # percent of the union in which a document may differ from a hub and s
 
 def shingle_sets(column: pa.Array, k: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a text of fewer than ``k`` words has one shingle."""
-    words, at = word_hashes(column)
-    for i in range(len(at) - 1):
-        own = words[at[i]:at[i + 1]]
+    for own in words_by_text(column):
         yield np.unique(gram_hashes(own, min(k, max(len(own), 1))))
 
 
@@ -280,7 +278,8 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3,
     discard(prefix)
     needed = rows_with(texts, members.select("id").distinct(), "id")
 
-    compared = _verified(members.limit(0).select(F.col("id").alias("a"), F.col("id").alias("b")), needed, words, percent)
+    comparisons = [_verified(members.limit(0).select(F.col("id").alias("a"), F.col("id").alias("b")), needed, words, percent)]
+    compared = comparisons[0]
     far = members
     for step in range(HUB_ROUNDS):
         if step == 1:  # documents that only have a passage in common would be the hubs again
@@ -291,12 +290,14 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3,
         pairs = met.where(f"id != b and 100 * least(n, n_b) >= {100 - near(percent)} * greatest(n, n_b)")
         likely = (pairs.groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("met"), F.min(F.least("shared", "shared_b")).alias("asked"))
                   .where("met >= asked").join(compared, ["a", "b"], "left_anti"))
-        compared = compared.union(_verified(likely, needed, words, percent))
+        comparisons.append(_verified(likely, needed, words, percent))
+        compared = together(comparisons)
         close = compared.where(f"100 * (`union` - common) <= {FAR} * `union`").select(F.col("a").alias("id"), "b")
         # Where a document is close to the hub, all others are compared with it too; elsewhere nothing is decided yet.
         settled = saved(met.join(close, ["id", "b"], "left_semi").select("token").distinct(), "settled")
         others = pairs.join(settled, "token", "left_semi").select(F.col("id").alias("a"), "b").distinct().join(compared, ["a", "b"], "left_anti")
-        compared = compared.union(_verified(others, needed, words, percent))
+        comparisons.append(_verified(others, needed, words, percent))
+        compared = together(comparisons)
         close = compared.where(f"100 * (`union` - common) <= {FAR} * `union`").select(F.col("a").alias("id"), "b")
         far = saved(met.join(settled, "token", "left_anti").select(members.columns).union(
             met.join(settled, "token", "left_semi").where("id != b").join(close, ["id", "b"], "left_anti").select(members.columns)), "far")
