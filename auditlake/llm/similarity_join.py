@@ -166,6 +166,7 @@ def _mostly_shared(texts: DataFrame, k: int, percent: int) -> DataFrame:
         size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         table = texts.sparkSession.sparkContext.broadcast(shared_marks(texts.select("text"), marks, size)[0])
         ids = saved(texts.mapInArrow(kept(table), "id long").distinct(), "mostly-shared")
+        table.destroy()
         texts = rows_with(texts, ids, "id")
     return ids
 
@@ -273,6 +274,7 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3,
     # One text of each group of equal sets takes part from here on.
     firsts = rows_with(texts, classes.select(F.col("first_id").alias("id")).distinct(), "id")
     prefix = saved(firsts.mapInArrow(_prefixes(words, percent, ranks), "token long, id long, n int, shared byte"), "prefixes")
+    ranks.destroy()
     common = prefix.groupBy("token").agg(F.count("*").alias("often")).where("often > 1").select("token")
     members = saved(prefix.join(common, "token").distinct(), "members")
     discard(prefix)
@@ -313,10 +315,8 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3,
             .where("met >= asked"))
     links.append(_verified(rest, needed, words, percent).where(f"100 * common >= {percent} * `union`").select("a", "b"))
 
-    edges = links[0]
-    for more in links[1:]:
-        edges = edges.union(more)
-    parts = connected_components(edges)
+    # Each kind is written by itself: one plan for all of them would take much of the driver's memory.
+    parts = connected_components(together([saved(some, "linked") for some in links]))
     named = classes.join(parts, F.col("first_id") == F.col("id"), "left").select(
         "mark", "n", F.coalesce("component", "first_id").alias("component"))
     joined = rows.join(named, ["mark", "n"], "left")
